@@ -44,7 +44,7 @@ def range_bucketize(df: DataFrame, order_col: str,
         cuts = sorted(set(float(c) for c in (cuts or []) if c is not None))
     else:
         cuts = []
-    splits = [-math.inf, *cuts, math.inf]
+    splits = [-math.inf, *(cuts or [0.0]), math.inf]
     keyed = df.withColumn("_order_key", F.col(order_col).cast("double"))
     bucketizer = Bucketizer(splits=splits, inputCol="_order_key", outputCol="_bucket_d",
                             handleInvalid="keep")
