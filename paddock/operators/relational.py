@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,5 +45,24 @@ def keyed_sum_summary(df: DataFrame, key: Sequence[str], count_expr: Column,
     return out.select(*cols)
 
 
+def category_codes(df: DataFrame, col: str, out_col: str, missing_code: int = -1) -> DataFrame:
+    """Replace ``col`` by its category code: the distinct non-null values numbered
+    from 0 in code-point order; a null gets ``missing_code``.
+
+    Only the distinct values are numbered (one row per category, reduced map-side
+    before the shuffle), and the codes are joined back on the value; the planner
+    broadcasts that small table when its measured size allows.
+    """
+    values = df.select(col).filter(F.col(col).isNotNull()).distinct()
+    # Binary comparison orders strings by UTF-8 bytes, which is code-point order.
+    order = F.col(col).cast("binary") if dict(df.dtypes)[col] == "string" else F.col(col)
+    codes = values.withColumn("_code", (F.row_number().over(Window.orderBy(order)) - 1).cast("int"))
+    out = df.join(codes, col, "left").withColumn("_code", F.coalesce(F.col("_code"), F.lit(missing_code)))
+    cols = [F.col("_code").alias(out_col) if c == col else F.col(c) for c in df.columns]
+    if out_col != col:
+        cols = [*[F.col(c) for c in df.columns], F.col("_code").alias(out_col)]
+    return out.select(*cols)
+
+
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paddock.functions import sentinel_to_null, text_to_long
 from paddock.plans.common import distinct_stops, latest_standings, sources, typed_entries
-from paddock.session import output_path
+from paddock.session import fresh_output_path, output_path
+from paddock.sources.keyed import KeyedTable
 
 RESULT_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
                   "positionText", "positionOrder", "points", "laps", "time", "milliseconds", "fastestLap",
@@ -103,3 +104,28 @@ def ingest_races(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_drivers_to(spark, data_dir, output_path(spark, "ingest"))
+
+
+STANDINGS_KEY = ["raceId", "constructorId"]
+UPSERT_COLUMNS = ("raceId", "constructorId", "constructorStandingsId", "points", "wins")
+
+
+def standings_table(spark: SparkSession, root: str, columns=UPSERT_COLUMNS) -> KeyedTable:
+    """The keyed standings table at ``root``: one row per (race, team), latest correction wins."""
+    return KeyedTable(spark, root, STANDINGS_KEY, "constructorStandingsId")
+
+
+def upsert_standings(spark: SparkSession, data_dir: str, root: str, columns=UPSERT_COLUMNS) -> DataFrame:
+    """Merge the standings source into the keyed table at ``root`` and return its content.
+
+    A key new to the table is inserted; a stored row is replaced only by a row
+    with a larger constructorStandingsId.  Running the job again, or merging
+    sources in another order, leaves the same content.
+    """
+    table = standings_table(spark, root)
+    table.merge(sources(spark, data_dir).constructor_standings.select(*columns))
+    return table.current()
+
+
+def standings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert_standings(spark, data_dir, fresh_output_path(spark, "standings_keyed"))

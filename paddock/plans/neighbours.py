@@ -89,26 +89,48 @@ def lap_knn_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lap_fill(spark, data_dir, exact=False)
 
 
-def _scaled(rows: DataFrame, stats) -> DataFrame:
-    return rows.withColumns({f: (F.col(f) - F.lit(stats[f][0])) / F.lit(stats[f][1]) for f in EXPLANATORY_FEATURES})
+def _scaled(rows: DataFrame, stats, feats) -> DataFrame:
+    return rows.withColumns({f: (F.col(f) - F.lit(stats[f][0])) / F.lit(stats[f][1]) for f in feats})
 
 
-def _scaling(rows: DataFrame) -> dict:
+def _scaling(rows: DataFrame, feats) -> dict:
     return {r["feature"]: (r["mean"], r["scale"])
-            for r in fit_population_scaling(rows, list(EXPLANATORY_FEATURES)).collect()}
+            for r in fit_population_scaling(rows, list(feats)).collect()}
 
 
-def knn_vote_predictions(train: DataFrame, test: DataFrame, id_col: str, k: int, ks=None) -> DataFrame:
+def knn_vote_predictions(train: DataFrame, test: DataFrame, id_col: str, k: int, ks=None,
+                         features=EXPLANATORY_FEATURES, label_col: str = "label") -> DataFrame:
     """Scale by the training rows, find each test row's k nearest training rows
     and vote; returns (id, vote_<k> for each k in ``ks``)."""
-    stats = _scaling(train)
-    feats = list(EXPLANATORY_FEATURES)
-    train_s = _scaled(train, stats)
-    test_s = _scaled(test, stats)
+    feats = list(features)
+    stats = _scaling(train, feats)
+    train_s = _scaled(train, stats, feats)
+    test_s = _scaled(test, stats, feats)
     pivot = principal_pivot(train_s, feats)
     found = nearest(test_s.withColumn("_pivot", pivot), train_s.withColumn("_pivot", pivot),
-                    query_id=id_col, donor_id=id_col, cols=feats, pivot="_pivot", k=k, payload=["label"])
-    return vote(found, "_p_label", ks or [k]).withColumnRenamed("_qid", id_col)
+                    query_id=id_col, donor_id=id_col, cols=feats, pivot="_pivot", k=k, payload=[label_col])
+    return vote(found, f"_p_{label_col}", ks or [k]).withColumnRenamed("_qid", id_col)
+
+
+def cv_vote_accuracy(folded: DataFrame, id_col: str, ks=K_GRID, features=EXPLANATORY_FEATURES,
+                     label_col: str = "label", folds: int = FOLDS) -> list[tuple[int, float]]:
+    """Mean held-out accuracy of the k-nearest vote for every k in ``ks``.
+
+    ``folded`` carries a ``fold`` column.  The max(ks) nearest are found once per
+    held-out row and every k is scored from that one search; scaling is refitted
+    on each fold's training rows.
+    """
+    scores = None
+    for f in range(folds):
+        fit_rows = folded.filter(F.col("fold") != f)
+        held = folded.filter(F.col("fold") == f)
+        votes = knn_vote_predictions(fit_rows, held, id_col, max(ks), ks, features, label_col)
+        scored = held.select(id_col, label_col).join(votes, id_col)
+        acc = scored.agg(*[F.avg((F.col(f"vote_{k}") == F.col(label_col)).cast("double")).alias(f"k{k}")
+                           for k in ks])
+        scores = acc if scores is None else scores.unionByName(acc)
+    means = scores.agg(*[F.avg(f"k{k}").alias(f"k{k}") for k in ks]).first()
+    return [(k, float(means[f"k{k}"])) for k in ks]
 
 
 def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,28 +144,14 @@ def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-fold cross-validated accuracy of k = 1..9 on oversampled, scaled training rows.
-
-    The nine nearest are found once per held-out row, and every k is scored from
-    that one search.  Scaling is refitted on each fold's training rows.
-    """
+    """Five-fold cross-validated accuracy of k = 1..9 on oversampled, scaled training rows."""
     src = sources(spark, data_dir)
     train = explanatory_rows(src, TRAIN_YEARS)
     balanced = sampling_ops.random_oversample(train, "resultId", "label", OVERSAMPLE_SEED)
     balanced = balanced.withColumn("_row", F.col("resultId") * COPY_SPAN + F.col("copy_id"))
     folded = sampling_ops.stratified_folds(balanced, "_row", "label", FOLDS, FOLD_SEED).persist(
         StorageLevel.MEMORY_AND_DISK)
-    scores = None
-    for f in range(FOLDS):
-        fit_rows = folded.filter(F.col("fold") != f)
-        held = folded.filter(F.col("fold") == f)
-        votes = knn_vote_predictions(fit_rows, held, "_row", max(K_GRID), K_GRID)
-        scored = held.select("_row", "label").join(votes, "_row")
-        acc = scored.agg(*[F.avg((F.col(f"vote_{k}") == F.col("label")).cast("double")).alias(f"k{k}")
-                           for k in K_GRID])
-        scores = acc if scores is None else scores.unionByName(acc)
-    means = scores.agg(*[F.avg(f"k{k}").alias(f"k{k}") for k in K_GRID]).first()
+    values = cv_vote_accuracy(folded, "_row")
     folded.unpersist()
-    values = [(k, float(means[f"k{k}"])) for k in K_GRID]
     best = max(values, key=lambda kv: (kv[1], -kv[0]))[0]
     return spark.createDataFrame([(k, v, k == best) for k, v in values], "k int, mean_cv_accuracy double, best boolean")

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from paddock.functions import round_half_even
-from paddock.operators.imputation import forward_fill, group_mean_fill
-from paddock.plans.common import base_entries, race_entry_wide as _wide, sources, stop_summary as _stops, \
-    typed_entries
-from paddock.session import output_path
+from paddock.functions import round_half_even, second_place_label, truncate_to_long
+from paddock.operators.imputation import constant_fill, forward_fill, group_mean_fill
+from paddock.operators.relational import category_codes
+from paddock.plans.common import KNN_COLUMNS, KNN_TARGETS, base_entries, race_entry_wide as _wide, sources, \
+    stop_summary as _stops, typed_entries
+from paddock.plans.neighbours import knn_impute
+from paddock.session import cut_lineage, output_path
 from paddock.sources.csv import csv_scan, csv_sink
 
 WIDE_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "positionOrder", "points",
@@ -78,3 +80,91 @@ def export_entries_csv(spark: SparkSession, data_dir: str, path: str) -> DataFra
 
 def entries_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_entries_csv(spark, data_dir, output_path(spark, "exports", "entries_csv"))
+
+
+# Columns of the published feature table, in order: the entry's id, eighteen
+# features and the {0, 2} second-place label.
+FEATURE_COLUMNS = ("row_id", "raceId", "driverId", "constructorId", "number", "grid", "points", "laps",
+                   "milliseconds", "fastestLap", "rank", "fastestLapSpeed", "statusId", "stop_count",
+                   "avg_stop_time", "constructor_wins", "year", "nationality", "age", "position")
+
+
+def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw tables to the complete, labelled feature table (not yet written).
+
+    Steps, in the order that decides the values:
+
+    1. one wide row per entry (stop summary, team wins, year, nationality, age);
+    2. nationality replaced by its category code, fitted over all wide rows
+       (a missing nationality is -1);
+    3. rows without a car number dropped, so they are neither neighbour donors
+       nor part of a driver mean;
+    4. race time, fastest lap, lap rank and lap speed filled from the five
+       nearest rows (times, laps and ranks truncated, speed rounded to three
+       decimals);
+    5. missing team wins set to 0;
+    6. missing stop count and stop time set to the driver's mean, the rest
+       carried down in entry order (rows before the first known value take that
+       value), then rounded to one and three decimals;
+    7. a missing age set to the mean age of the race year, rounded;
+    8. finishing place replaced by the label ``position``: 2 for second, else 0.
+    """
+    src = sources(spark, data_dir)
+    wide = _wide(src)
+    wide = category_codes(wide, "nationality", "nationality")
+    base = cut_lineage(wide.filter(F.col("number").isNotNull()))
+    fills = knn_impute(base, "resultId", KNN_COLUMNS, KNN_TARGETS).select(
+        "resultId", *[F.col(t).alias(f"_fill_{t}") for t in KNN_TARGETS])
+    rounding = {"milliseconds": truncate_to_long, "fastestLap": truncate_to_long, "rank": truncate_to_long,
+                "fastestLapSpeed": lambda c: round_half_even(c, 3)}
+    lap = base.join(fills, "resultId", "left").withColumns(
+        {t: F.coalesce(F.col(t), rounding[t](f"_fill_{t}")) for t in KNN_TARGETS}).drop(
+        *[f"_fill_{t}" for t in KNN_TARGETS])
+    # The neighbour fill is the costly step; store its result once so the
+    # sizing passes of the forward fill and a lost executor do not rerun it.
+    lap = cut_lineage(constant_fill(lap, ["constructor_wins"], 0))
+    stops = group_mean_fill(lap, ["driverId"], ["stop_count", "avg_stop_time"])
+    stops = forward_fill(stops, ["resultId"], ["stop_count", "avg_stop_time"])
+    stops = fill_leading(stops, "resultId", ["stop_count", "avg_stop_time"])
+    stops = group_mean_fill(stops, ["year"], ["age"]).withColumn("age", round_half_even("age", 0).cast("long"))
+    out = stops.withColumns({
+        "stop_count": round_half_even("stop_count", 1),
+        "avg_stop_time": round_half_even("avg_stop_time", 3),
+        "position": second_place_label("positionOrder"),
+    })
+    return out.withColumnRenamed("resultId", "row_id").select(*FEATURE_COLUMNS)
+
+
+def fill_leading(df: DataFrame, order_col: str, cols) -> DataFrame:
+    """Fill the nulls a forward fill leaves at the top with each column's first known value.
+
+    One aggregate finds, per column, the value at the smallest ``order_col``
+    among rows where it is present; only those scalars reach the driver.
+    """
+    firsts = df.agg(*[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(order_col))).alias(c) for c in cols]).first()
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(firsts[c])) for c in cols})
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Write the complete feature table as Parquet at ``path`` (replacing it) and read it back.
+
+    Reading the written table back cuts the long preparation lineage, so the
+    modelling jobs and a lost executor start from the stored table.
+    """
+    complete_feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    return build_feature_table(spark, data_dir, output_path(spark, "feature_table"))
+
+
+def export_feature_table_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """Publish the complete feature table as one headed CSV folder with a named row_id."""
+    table = feature_table_build(spark, data_dir)
+    csv_sink(table, path)
+    return csv_scan(spark, path, table.schema)
+
+
+def feature_table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return export_feature_table_csv(spark, data_dir, output_path(spark, "exports", "feature_table_csv"))
