@@ -7,6 +7,8 @@ the forward fill carries unrounded driver means; rounding comes last.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +20,7 @@ from paddock.plans.common import KNN_COLUMNS, KNN_TARGETS, base_entries, race_en
     stop_summary as _stops, typed_entries
 from paddock.plans.neighbours import knn_impute
 from paddock.session import cut_lineage, output_path
+from paddock.sources.keyed import path_complete
 from paddock.sources.csv import csv_scan, csv_sink
 
 WIDE_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "positionOrder", "points",
@@ -155,13 +158,28 @@ def build_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFr
     return spark.read.parquet(path)
 
 
+def published_feature_table_path(spark: SparkSession, data_dir: str) -> str:
+    """Where the preparation job publishes the feature table of ``data_dir``."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return output_path(spark, "feature_table", tag)
+
+
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_feature_table(spark, data_dir, output_path(spark, "feature_table"))
+    """Rebuild and publish the feature table that the modelling jobs read."""
+    return build_feature_table(spark, data_dir, published_feature_table_path(spark, data_dir))
+
+
+def published_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published feature table of ``data_dir``; built first if no complete one exists."""
+    path = published_feature_table_path(spark, data_dir)
+    if path_complete(spark, path):
+        return spark.read.parquet(path)
+    return build_feature_table(spark, data_dir, path)
 
 
 def export_feature_table_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Publish the complete feature table as one headed CSV folder with a named row_id."""
-    table = feature_table_build(spark, data_dir)
+    table = published_feature_table(spark, data_dir)
     csv_sink(table, path)
     return csv_scan(spark, path, table.schema)
 
