@@ -16,6 +16,7 @@ from paddock.functions import round_half_even, truncate_to_long
 from paddock.operators import sampling as sampling_ops
 from paddock.operators.neighbours import nearest, principal_pivot, vote, weighted_fill
 from paddock.operators.scaling import fit_population_scaling
+from paddock.session import cut_lineage
 from paddock.plans.common import (
     EXPLANATORY_FEATURES,
     KNN_COLUMNS,
@@ -104,8 +105,10 @@ def knn_vote_predictions(train: DataFrame, test: DataFrame, id_col: str, k: int,
     and vote; returns (id, vote_<k> for each k in ``ks``)."""
     feats = list(features)
     stats = _scaling(train, feats)
-    train_s = _scaled(train, stats, feats)
-    test_s = _scaled(test, stats, feats)
+    # Stored once: the scaled rows feed the pivot fit and both search rounds,
+    # and later plans start from the stored rows instead of the scaling plan.
+    train_s = cut_lineage(_scaled(train, stats, feats).select(id_col, *feats, label_col))
+    test_s = cut_lineage(_scaled(test, stats, feats).select(id_col, *feats))
     pivot = principal_pivot(train_s, feats)
     found = nearest(test_s.withColumn("_pivot", pivot), train_s.withColumn("_pivot", pivot),
                     query_id=id_col, donor_id=id_col, cols=feats, pivot="_pivot", k=k, payload=[label_col])
