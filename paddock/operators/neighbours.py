@@ -158,8 +158,9 @@ def nearest(queries: DataFrame, donors: DataFrame, *, query_id: str, donor_id: s
     at most the summed squared difference over shared columns.  Returns
     (query id, donor id, dist, rank 1..k, payload columns of the donor), where
     ``_p_<name>`` holds each payload column.  ``exact=False`` stops after the
-    first round: every query still gets its best candidates from the donors
-    nearest on the pivot, with bounded work per query.
+    first round, run over the query's pivot bucket and its two neighbours: every
+    query still gets its best candidates from the donors nearest on the pivot,
+    with work bounded by three buckets per query.
     """
     cols = list(cols)
     payload = list(payload)
@@ -180,7 +181,15 @@ def nearest(queries: DataFrame, donors: DataFrame, *, query_id: str, donor_id: s
         return empty.withColumn("rank", F.lit(1))
     donors_b = _assign(donors.withColumn("_pv", F.col(pivot).cast("double")), "_pv", splits, "_bucket")
     queries_b = _assign(queries.withColumn("_pv", F.col(pivot).cast("double")), "_pv", splits, "_probe")
-    round1 = _cogroup_search(queries_b, donors_b, cols, k, query_id, donor_id, payload, queries_per_task)
+    probes_b = queries_b
+    if not exact:
+        # Approximate mode also looks into the two neighbouring pivot buckets,
+        # so a query near a bucket edge still meets its nearest donors.
+        last = len(splits) - 2
+        around = F.array_distinct(F.array(F.greatest(F.col("_probe") - 1, F.lit(0)), F.col("_probe"),
+                                          F.least(F.col("_probe") + 1, F.lit(last))))
+        probes_b = queries_b.withColumn("_probe", F.explode(around))
+    round1 = _cogroup_search(probes_b, donors_b, cols, k, query_id, donor_id, payload, queries_per_task)
     found = round1
     if exact:
         round1 = round1.persist()

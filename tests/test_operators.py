@@ -75,3 +75,21 @@ def test_category_codes_sorted_and_null_is_minus_one(spark):
     codes = {name: code for missing, name, code in got if not missing}
     assert codes == {"Z": 0, "a": 1, "b": 2, "é": 3}
     assert [code for missing, _, code in got if missing] == [-1]
+
+
+def test_approximate_lap_fill_mostly_equals_exact_fill(spark, sf001):
+    from paddock.plans import neighbours
+
+    exact = neighbours.lap_knn_impute(spark, sf001).toPandas().set_index("resultId").sort_index()
+    approx = neighbours.lap_knn_impute_approx(spark, sf001).toPandas().set_index("resultId").sort_index()
+    assert list(exact.index) == list(approx.index)
+    raw = spark.read.parquet(f"{sf001}/race_results.parquet").dropDuplicates(["resultId"]).toPandas() \
+        .set_index("resultId").loc[exact.index]
+    equal = filled = 0
+    for c in ["milliseconds", "fastestLap", "rank", "fastestLapSpeed"]:
+        was_missing = ~raw[c].astype(str).str.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
+        e, a = exact.loc[was_missing, c], approx.loc[was_missing, c]
+        filled += int(e.notna().sum())
+        equal += int(((e - a).abs() <= 1e-6 * e.abs().clip(lower=1e-300)).sum())
+        assert a.notna().sum() == e.notna().sum()
+    assert filled > 0 and equal / filled >= 0.9
