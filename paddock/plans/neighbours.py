@@ -29,6 +29,10 @@ from paddock.plans.common import (
 )
 
 IMPUTE_K = 5
+# Donors per pivot bucket: the exact search prunes by distance bounds; the
+# approximate one searches a query's bucket and its two neighbours.
+DONORS_PER_BUCKET = 4096
+APPROX_DONORS_PER_BUCKET = 2048
 VOTE_K = 5
 K_GRID = tuple(range(1, 10))
 FOLDS = 5
@@ -57,7 +61,8 @@ def knn_impute(base: DataFrame, id_col: str, cols, targets, k: int = IMPUTE_K, p
         donors = base.filter(F.col(t).isNotNull())
         queries = base.filter(F.col(t).isNull())
         found = nearest(queries, donors, query_id=id_col, donor_id=id_col, cols=cols, pivot=pivot, k=k,
-                        exact=exact, payload=[t])
+                        exact=exact, payload=[t],
+                        donors_per_bucket=DONORS_PER_BUCKET if exact else APPROX_DONORS_PER_BUCKET)
         fills = weighted_fill(found, f"_p_{t}").select(F.col("_qid").alias(id_col), F.col("fill").alias(f"_fill_{t}"))
         result = result.join(fills, id_col, "left").withColumn(t, F.coalesce(F.col(t), F.col(f"_fill_{t}"))) \
             .drop(f"_fill_{t}")
