@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import byte_pairs, decontamination, near_duplicates, personal_data, quality_classifier
 from paddock.llm.queries import QUALITY_CUT, rank_file
-from paddock.llm.tables import discard, stored
+from paddock.llm.tables import discard, shuffled, stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,14 +25,14 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
     copies = near_duplicates.similar_documents(docs).where("class_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    return shuffled(docs).join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     leaks = decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    return shuffled(docs).join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm import words
-from paddock.llm.tables import stored
+from paddock.llm.tables import shuffled, stored
 
 MASKS = ("1111011", "1101110011", "1011001111")
 MIN_WORDS = 10
@@ -136,6 +136,6 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
         "id", "item", (F.col("word") - F.col("item_word")).alias("shift")).distinct()
     grouped = stored(hits.join(items.withColumnRenamed("text", "item_text"), "item").groupBy("id").agg(
         F.collect_list(F.struct("item", "shift", "item_text")).alias("hits")))
-    return source.join(grouped, "id").select("id", "text", "hits").mapInArrow(
+    return shuffled(source).join(grouped, "id").select("id", "text", "hits").mapInArrow(
         _verify, "id long, item long, n_matched long, first_word long, n_words long").select(
         F.col("id").alias(id_col), F.col("item").alias(item_id), "first_word", "n_words", "n_matched")

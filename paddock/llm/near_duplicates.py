@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from paddock.llm import words
 from paddock.llm.components import connected_components
-from paddock.llm.tables import stored
+from paddock.llm.tables import shuffled, stored
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -167,7 +167,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.col("node").alias("id"), "copies", "block", F.least("block", "other").alias("first"),
         F.greatest("block", "other").alias("second"))
-    compared = stored(source.join(placed, "id").groupBy("component", "first", "second").applyInArrow(
+    compared = stored(shuffled(source).join(placed, "id").groupBy("component", "first", "second").applyInArrow(
         _compare(threshold), "id long, near long, root long"))
     links = compared.groupBy("id").agg(F.sum("near").alias("near"))
     classes = connected_components(compared.select(F.col("id").alias("a"), F.col("root").alias("b")))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import stored
+from paddock.llm.tables import shuffled, stored
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
@@ -158,5 +158,5 @@ def redact(docs: DataFrame, found: DataFrame, id_col: str = "doc_id", text_col:
                 state["out"], F.array(gap, F.element_at(marks, span["kind"] + 1)))).alias("out"))
     clean = F.aggregate(spans, start, step, lambda s: F.concat(
         F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    joined = docs.join(found.select(F.col(id_col), F.col("spans").alias("_spans")), id_col, "left")
+    joined = shuffled(docs).join(found.select(F.col(id_col), F.col("spans").alias("_spans")), id_col, "left")
     return joined.withColumn(text_col, F.when(F.size("_spans") > 0, clean).otherwise(text)).select(docs.columns)

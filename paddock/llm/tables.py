@@ -18,6 +18,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return path
 
 
+def shuffled(texts: DataFrame) -> DataFrame:
+    """``texts`` marked for a sort-merge join, so that joins with whole texts run alike at every size."""
+    return texts.hint("merge")
+
+
 def stored(df: DataFrame, name: str = "step") -> DataFrame:
     """``df`` written once as Parquet to the shared folder and read back."""
     path = new_folder(df.sparkSession, name)
