@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm import (
-    byte_pairs, decontamination, main_text, near_duplicates, personal_data, quality_classifier, quality_rules,
+    byte_pairs, class_model, decontamination, main_text, near_duplicates, personal_data, quality_classifier, quality_rules,
 )
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -82,3 +82,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages found in documents, one row per document and item."""
     return decontamination.benchmark_overlaps(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under word frequencies and under the class model, learnt from four fifths."""
+    docs = _table(spark, data_dir, "documents")
+    return class_model.score_documents(docs, _fold(5) != 1).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
