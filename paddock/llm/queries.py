@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from paddock.llm import (
     byte_pairs, class_model, decontamination, main_text, near_duplicates, personal_data, quality_classifier, quality_rules,
 )
+from paddock.llm import repeated_passages as repeated
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 QUALITY_CUT = 0.7
@@ -89,3 +90,9 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     return class_model.score_documents(docs, _fold(5) != 1).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes that the corpus holds more than once."""
+    docs = _table(spark, data_dir, "documents")
+    return repeated.remove_repeats(docs, keep_first=False).drop("kept_text")
