@@ -113,14 +113,16 @@ def hashed_ordinal(df: DataFrame, id_col: str, seed: int, partition_cols: Sequen
     """Number rows 0.. within ``partition_cols`` in a seeded pseudo-random order.
 
     The order is a hash of (seed, id), so the numbering depends only on the seed
-    and the ids, never on partitioning or file order.  Rows are spread over hash
-    buckets, so even a class holding most rows is numbered by many tasks.
+    and the ids, never on partitioning, file order or session settings.  Buckets
+    are ranges of the hash, so even a class holding most rows is numbered by many
+    tasks, and their number does not change a row's place.
     """
     partition_cols = list(partition_cols)
     rows = df.count()
     buckets = _bucket_count(df, rows, rows_per_bucket)
     score = F.xxhash64(F.lit(seed), F.col(id_col))
-    keyed = df.withColumn("_score", score).withColumn(BUCKET, F.pmod(F.col("_score"), F.lit(buckets)).cast("int"))
+    place = F.shiftright("_score", 33) + (1 << 30)  # 0 .. 2**31 - 1, growing with the hash
+    keyed = df.withColumn("_score", score).withColumn(BUCKET, F.shiftright(place * buckets, 31).cast("int"))
     w = Window.partitionBy(*partition_cols, BUCKET).orderBy("_score", id_col)
     local = keyed.withColumn("_rn", F.row_number().over(w) - 1)
     sizes = local.groupBy(*partition_cols, BUCKET).agg(F.count(F.lit(1)).alias("_size"))

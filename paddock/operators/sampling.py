@@ -94,6 +94,12 @@ def _oversample(df: DataFrame, id_col: str, label_col: str, group_cols: Sequence
     return originals.unionByName(copies.select(*originals.columns))
 
 
+def number_copies(df: DataFrame, id_col: str, out_col: str = "_row") -> DataFrame:
+    """Give each (id, copy_id) a number of its own that keeps their order, however often a row was drawn."""
+    span = (df.agg(F.max("copy_id")).first()[0] or 0) + 1
+    return df.withColumn(out_col, F.col(id_col) * F.lit(span) + F.col("copy_id"))
+
+
 def random_oversample(df: DataFrame, id_col: str, label_col: str, seed: int) -> DataFrame:
     """Keep every row (copy_id 0) and add seeded draws with replacement of each
     smaller class (copy_id 1, 2, ... per drawn row) until all classes match the largest."""

@@ -49,13 +49,15 @@ def entries(src: Sources) -> DataFrame:
     return distinct_by_key(src.race_results, ["resultId"])
 
 
+def parse_numeric_text(df: DataFrame) -> DataFrame:
+    """Numbers stored as text become numbers; sentinel and malformed cells become null."""
+    changes: dict[str, Column] = {c: text_to_long(c) for c in RESULT_LONG_TEXT}
+    return df.withColumns(changes | {c: text_to_double(c) for c in RESULT_DOUBLE_TEXT})
+
+
 def typed_results(df: DataFrame) -> DataFrame:
-    """Parse numeric text; sentinel and malformed cells become null."""
-    changes: dict[str, Column] = {}
-    changes.update({c: text_to_long(c) for c in RESULT_LONG_TEXT})
-    changes.update({c: text_to_double(c) for c in RESULT_DOUBLE_TEXT})
-    changes.update({c: sentinel_to_null(c) for c in RESULT_PLAIN_TEXT})
-    return df.withColumns(changes)
+    """Parsed numbers, and null for the sentinel in the other text columns."""
+    return parse_numeric_text(df).withColumns({c: sentinel_to_null(c) for c in RESULT_PLAIN_TEXT})
 
 
 def typed_entries(src: Sources) -> DataFrame:

@@ -7,12 +7,14 @@ replaces its outputs, and returns the typed table as written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import sentinel_to_null, text_to_long
 from paddock.plans.common import distinct_stops, latest_standings, sources, typed_entries
-from paddock.session import fresh_output_path, output_path
+from paddock.session import output_path
 from paddock.sources.keyed import KeyedTable
 
 RESULT_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
@@ -128,4 +130,6 @@ def upsert_standings(spark: SparkSession, data_dir: str, root: str, columns=UPSE
 
 
 def standings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return upsert_standings(spark, data_dir, fresh_output_path(spark, "standings_keyed"))
+    """Merge the standings source into the table kept for its folder."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return upsert_standings(spark, data_dir, output_path(spark, "standings_keyed", tag))

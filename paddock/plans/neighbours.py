@@ -38,9 +38,6 @@ K_GRID = tuple(range(1, 10))
 FOLDS = 5
 FOLD_SEED = 1
 OVERSAMPLE_SEED = 0
-# Oversampled copies get ids resultId * COPY_SPAN + copy_id, which keeps the
-# (resultId, copy_id) order used to break distance ties.
-COPY_SPAN = 4096
 
 
 def knn_impute(base: DataFrame, id_col: str, cols, targets, k: int = IMPUTE_K, pivot: str = "raceId",
@@ -156,7 +153,7 @@ def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     src = sources(spark, data_dir)
     train = explanatory_rows(src, TRAIN_YEARS)
     balanced = sampling_ops.random_oversample(train, "resultId", "label", OVERSAMPLE_SEED)
-    balanced = balanced.withColumn("_row", F.col("resultId") * COPY_SPAN + F.col("copy_id"))
+    balanced = sampling_ops.number_copies(balanced, "resultId")
     folded = sampling_ops.stratified_folds(balanced, "_row", "label", FOLDS, FOLD_SEED).persist(
         StorageLevel.MEMORY_AND_DISK)
     values = cv_vote_accuracy(folded, "_row")

@@ -21,6 +21,7 @@ from paddock.plans.common import KNN_COLUMNS, KNN_TARGETS, base_entries, race_en
 from paddock.plans.neighbours import knn_impute
 from paddock.session import cut_lineage, output_path
 from paddock.sources.keyed import path_complete
+from paddock.sources.tables import source_path
 from paddock.sources.csv import csv_scan, csv_sink
 
 WIDE_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "positionOrder", "points",
@@ -92,6 +93,9 @@ FEATURE_COLUMNS = ("row_id", "raceId", "driverId", "constructorId", "number", "g
                    "avg_stop_time", "constructor_wins", "year", "nationality", "age", "position")
 
 
+FEATURE_SOURCES = ("race_results", "pit_stops", "constructor_standings", "races", "drivers")
+
+
 def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw tables to the complete, labelled feature table (not yet written).
 
@@ -110,7 +114,9 @@ def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
        carried down in entry order (rows before the first known value take that
        value), then rounded to one and three decimals;
     7. a missing age set to the mean age of the race year, rounded;
-    8. finishing place replaced by the label ``position``: 2 for second, else 0.
+    8. entries of a race that the races table lacks left out (``ingest`` puts them
+       in quarantine);
+    9. finishing place replaced by the label ``position``: 2 for second, else 0.
     """
     src = sources(spark, data_dir)
     wide = _wide(src)
@@ -129,6 +135,7 @@ def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = group_mean_fill(lap, ["driverId"], ["stop_count", "avg_stop_time"])
     stops = forward_fill(stops, ["resultId"], ["stop_count", "avg_stop_time"])
     stops = fill_leading(stops, "resultId", ["stop_count", "avg_stop_time"])
+    stops = stops.filter(F.col("year").isNotNull())
     stops = group_mean_fill(stops, ["year"], ["age"]).withColumn("age", round_half_even("age", 0).cast("long"))
     out = stops.withColumns({
         "stop_count": round_half_even("stop_count", 1),
@@ -159,8 +166,14 @@ def build_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFr
 
 
 def published_feature_table_path(spark: SparkSession, data_dir: str) -> str:
-    """Where the preparation job publishes the feature table of ``data_dir``."""
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    """Where the preparation job publishes the feature table of ``data_dir``.
+
+    The path follows the name, size and modification time of every source file, so
+    a changed source leads to a new table, never to the old one.
+    """
+    paths = [source_path(data_dir, name) for name in FEATURE_SOURCES]
+    files = spark.read.format("binaryFile").load(paths).select("path", "length", "modificationTime").collect()
+    tag = hashlib.sha1(repr(sorted(map(tuple, files))).encode()).hexdigest()[:16]
     return output_path(spark, "feature_table", tag)
 
 

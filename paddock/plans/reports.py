@@ -19,6 +19,7 @@ from paddock.plans.common import (
     distinct_stops,
     entries,
     in_years,
+    parse_numeric_text,
     race_years,
     sources,
     typed_entries,
@@ -298,10 +299,10 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race_results column after typing: Spark SQL type and non-null count.
 
-    One aggregate pass counts every column at once.
+    One aggregate pass counts every column at once.  Columns that stay text count
+    every stored value, the missing-value sentinel included.
     """
-    src = sources(spark, data_dir)
-    typed = typed_entries(src)
+    typed = parse_numeric_text(entries(sources(spark, data_dir)))
     cols = list(SCHEMAS["race_results"].fieldNames())
     counts = typed.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in cols])
     types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}

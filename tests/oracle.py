@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tempfile
 
 import duckdb
 import pandas as pd
@@ -12,7 +13,7 @@ SOURCES = ("race_results", "pit_stops", "constructor_standings", "races", "drive
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
-    con = duckdb.connect()
+    con = duckdb.connect(config={"memory_limit": "4GB", "threads": 4, "temp_directory": tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     for name in SOURCES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}.parquet')")
     return con.execute(sql).df()
