@@ -76,8 +76,8 @@ def _scaled(row: np.ndarray, ratios: np.ndarray) -> np.ndarray:
 def _descend(rows: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray, cost: np.ndarray, epochs: int) -> np.ndarray:
     """Weights, the last for the constant, of the hinge-loss model."""
     weights, alpha = np.zeros(CELLS + 1), np.zeros(len(rows))
-    values = [_scaled(row, ratios) for row in rows]
-    curves = [value @ value + 1 for value in values]
+    values = [_scaled(row, ratios).astype(np.float32) for row in rows]
+    curves = [float(value @ value) + 1 for value in values]
     draw = np.random.default_rng(0)
     for _ in range(epochs):
         moved = 0.0
@@ -129,7 +129,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     seen = set(sample.column("label").to_pylist())
     if len(seen) < 2:
         return Model(np.zeros((2, CELLS + 1)), 0.0, {0: -30.0, 1: 30.0}[seen.pop()] if seen else 0.0)
-    rows = list(_features(sample.column("text").combine_chunks()))
+    rows = [row.astype(np.int32) for part in sample.to_batches() for piece in words.slices(part, "text")
+            for row in _features(piece.column("text"))]
     marks = sample.column("label").to_numpy().astype(float)
     counts = np.ones((2, CELLS))
     for row, label in zip(rows, marks):
