@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import shuffled, stored
 
 ARCHIVE_BYTES = 8 << 20
+_PIECE = 1 << 13
 # Field names of a version 1 header line; version 2 has four more before the length and "result-code" after the type.
 _V1 = ("uri", "ip", "date", "type", "length")
 _V2 = ("uri", "ip", "date", "type", "result_code", "checksum", "location", "offset", "filename", "length")
@@ -41,11 +42,18 @@ def member(data: bytes) -> bytes:
 
 
 def members(data: bytes) -> Iterator[bytes]:
-    """The content of each gzip member in turn."""
-    while data:
-        reader = zlib.decompressobj(31)
-        yield reader.decompress(data)
-        data = reader.unused_data
+    """The content of each gzip member in turn.
+
+    The reader copies what follows a member in its input, so it gets small pieces.
+    """
+    at = 0
+    while at < len(data):
+        reader, parts = zlib.decompressobj(31), []
+        while not reader.eof and at < len(data):
+            piece = data[at:at + _PIECE]
+            parts.append(reader.decompress(piece))
+            at += len(piece) - len(reader.unused_data)
+        yield b"".join(parts)
 
 
 def write_archives(parts: DataFrame, path: str) -> None:
