@@ -66,3 +66,11 @@ def category_codes(df: DataFrame, col: str, out_col: str, missing_code: int = -1
 
 def count_if(cond: Column) -> Column:
     return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """Each column's type, filled cells and nulls, in column order; one aggregate counts every column."""
+    counts = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in df.columns])
+    stack = ", ".join(f"{i}, '{f.name}', '{f.dataType.simpleString()}', `{f.name}`" for i, f in enumerate(df.schema.fields))
+    long = counts.selectExpr("_rows", f"stack({len(df.columns)}, {stack}) as (_pos, column_name, data_type, non_null)")
+    return long.orderBy("_pos").select("column_name", "data_type", "non_null", (F.col("_rows") - F.col("non_null")).alias("nulls"))

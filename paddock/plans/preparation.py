@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from paddock.functions import round_half_even, second_place_label, truncate_to_long
 from paddock.operators.imputation import constant_fill, forward_fill, group_mean_fill
-from paddock.operators.relational import category_codes
+from paddock.operators.relational import category_codes, column_profile
 from paddock.plans.common import KNN_COLUMNS, KNN_TARGETS, base_entries, race_entry_wide as _wide, sources, \
     stop_summary as _stops, typed_entries
 from paddock.plans.neighbours import knn_impute
@@ -190,6 +190,11 @@ def published_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_table(spark, data_dir, path)
 
 
+def feature_table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, filled cells and nulls of each column of the published feature table."""
+    return column_profile(published_feature_table(spark, data_dir))
+
+
 def export_feature_table_csv(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Publish the complete feature table as one headed CSV folder with a named row_id."""
     table = published_feature_table(spark, data_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.ordered import max_of_earlier
-from paddock.operators.relational import count_if
+from paddock.operators.relational import column_profile, count_if
 from paddock.plans.common import (
     TEST_YEARS,
     TRAIN_YEARS,
@@ -299,18 +299,10 @@ def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each race_results column after typing: Spark SQL type and non-null count.
 
-    One aggregate pass counts every column at once.  Columns that stay text count
-    every stored value, the missing-value sentinel included.
+    Columns that stay text count every stored value, the missing-value sentinel included.
     """
     typed = parse_numeric_text(entries(sources(spark, data_dir)))
-    cols = list(SCHEMAS["race_results"].fieldNames())
-    counts = typed.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(c).alias(c) for c in cols])
-    types = {f.name: f.dataType.simpleString() for f in typed.schema.fields}
-    stack = ", ".join(f"{i}, '{c}', '{types[c]}', `{c}`" for i, c in enumerate(cols))
-    long = counts.selectExpr("_rows", f"stack({len(cols)}, {stack}) as (_pos, column_name, data_type, non_null)")
-    return (long.select("_pos", "column_name", "data_type", F.col("non_null").cast("long"),
-                        (F.col("_rows") - F.col("non_null")).cast("long").alias("nulls"))
-            .orderBy("_pos").drop("_pos"))
+    return column_profile(typed.select(*SCHEMAS["race_results"].fieldNames()))
 
 
 def _entries_with_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,15 +39,24 @@ def test_boosted_model_round_trip(spark, sf0001):
     assert {r["predict_before"] for r in rows} <= {0, 2}
 
 
-def test_model_metrics_cover_each_population(spark, sf0001):
-    metrics, _, table = predictive.score_all(spark, sf0001, forest=(20, 4))
-    got = {(r["model"], r["population"]): r for r in metrics.collect()}
-    assert set(got) == {("random_forest", "plain"), ("random_forest", "oversampled"), ("boosted_trees", "plain"),
-                        ("nearest_neighbours", "plain"), ("nearest_neighbours", "oversampled")}
-    for r in got.values():
-        assert 0.0 <= r["accuracy"] <= 1.0
-        assert r["roc_auc"] is None or 0.0 <= r["roc_auc"] <= 1.0
+def test_reports_and_metrics_cover_each_population(spark, sf0001):
+    scored, _, table = predictive.score_populations(spark, sf0001, forest=(20, 4))
+    populations = {("random_forest", "plain"), ("random_forest", "oversampled"), ("boosted_trees", "plain"),
+                   ("nearest_neighbours", "plain"), ("nearest_neighbours", "oversampled")}
+    got = {(r["model"], r["population"]): r for r in predictive.population_metrics(spark, scored).collect()}
+    assert set(got) == populations
     assert set(table.columns) >= {"actual", "predict"}
+    reports = {(r["model"], r["population"], r["class_name"]): r
+               for r in predictive.classification_reports(scored).collect()}
+    assert len(reports) == 5 * len(populations)
+    for key in populations:
+        pairs = [(r["actual"], r["predict"]) for r in scored[key].collect()]
+        right = sum(a == p for a, p in pairs) / len(pairs)
+        assert math.isclose(got[key]["accuracy"], right)
+        assert math.isclose(reports[*key, "accuracy"]["recall"], right)
+        support = [sum(a == c for a, _ in pairs) for c in (0, 2)]
+        assert [reports[*key, c]["support"] for c in ("0", "2")] == support
+        assert key[1] == "plain" or support[0] == support[1]
 
 
 def test_oversample_balances_classes(spark, sf0001):
