@@ -31,7 +31,9 @@ _IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
-_CANDIDATE = r"[+(]?[0-9][0-9()\x20./-]{5,}[0-9]|(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+"
+# Digits inside a longer word, such as a hash in hexadecimal, are no identifier.
+_CANDIDATE = r"(?<![\p{L}0-9]-?)[+(]?[0-9][0-9()\x20./-]{5,}[0-9](?![\p{L}0-9])|(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9.-]+"
+_DATE = r"^\(?(?:(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2})(?![0-9])"
 _SPAN = "struct<start:int,end:int,kind:int>"
 
 
@@ -56,6 +58,21 @@ def _passes(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _fits(found: Column) -> Column:
+    """Kinds, as places in ``KINDS``, that a string may be although no seed pattern takes it.
+
+    A string in the form of an IP address, card or international number that failed its check is none.
+    An IP address has no other form.  A phone number may lack its country code.
+    """
+    size = F.length(F.regexp_replace(found, "[^0-9]", ""))
+    address = found.contains("@")
+    failed = found.rlike(f"^(?:{_IP}|{_PHONE})$") | (found.rlike(f"^{_CARD}$") & size.between(14, 19))
+    number = ~address & ~failed
+    return F.array_compact(F.array(
+        F.when(address, KINDS.index("email")), F.when(number & _passes("card", found), KINDS.index("card")),
+        F.when(number & size.between(7, 15) & ~found.rlike(_DATE), KINDS.index("phone"))))
+
+
 def _matches(text: Column, pattern: str) -> Column:
     """array<struct<start,end,found>> of the leftmost non-overlapping matches, from the gaps between them."""
     pairs = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
@@ -128,7 +145,6 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     hits = stored(scanned.select("id", _seeds(text).alias("seeds"), looks.alias("looks")).where(
         (F.size("seeds") > 0) | (F.size("looks") > 0)).distinct(), "identifiers")
 
-    base = "^(?:" + "|".join((_EMAIL, _IP, _CARD, _PHONE)) + ")$"
     each = hits.select("id", "seeds", F.explode("looks").alias("look")).select(
         "id", "look", F.filter("seeds", lambda s: (s["start"] < F.col("look.end")) & (
             s["end"] > F.col("look.start"))).alias("under")).select(
@@ -137,8 +153,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.explode(F.array(F.concat_ws(" ", "look.before", _outline(F.col("look.found"))),
                           F.concat(F.lit("* "), _outline(F.col("look.found"))))).alias("pattern"))
     trust = _trusted(stored(each.select("instance", "pattern", "kind").distinct()), rounds)
-    # A string that has a seed's form but failed its check stays out.
-    added = each.where((F.col("seeds_under") == 0) & ~F.col("instance").rlike(base)).join(trust, "pattern").groupBy(
+    added = each.where("seeds_under = 0").join(trust, "pattern").where(F.array_contains(_fits(F.col("instance")), F.col("as_kind"))).groupBy(
         "id", "start", "end").agg(F.max_by("as_kind", F.struct("trust", "pattern")).alias("kind")).groupBy("id").agg(
         F.collect_list(F.struct("start", "end", "kind").cast(_SPAN)).alias("added"))
     return hits.join(added, "id", "left").select(F.col("id").alias(id_col), "seeds", F.when(

@@ -130,6 +130,15 @@ def test_trusted_patterns_find_unseen_identifiers(spark):
     assert row["seeds"] == [] and [tuple(s) for s in row["spans"]] == [(12, 26, 3)]
 
 
+def test_identifiers_of_plain_digits_are_found_and_failed_ones_are_not(spark):
+    # Numbers made up for the test; the second has the form of a card and fails its check, the third is part of a hash.
+    rows = [(i, f"please call +1 555-555-{i:04d} today") for i in range(40)] + [
+        (97, "please call 555-123-4567 today"), (98, "please call 4111 1111 111-1112 today"), (99, "please call ab555-123-4567 today")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found.where("doc_id > 90").collect()}
+    assert spans.get(97) == [(12, 24, 3)] and not spans.get(98) and not spans.get(99)
+
+
 def test_quality_counts_and_verdict(docs, texts, spark):
     ratios = quality_rules.fit_log_ratios(docs, spark.range(0, 20).withColumnRenamed("id", "doc_id"))
     for row in quality_rules.judge(docs, ratios).collect():
