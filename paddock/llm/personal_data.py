@@ -4,9 +4,10 @@ Seeds are e-mail addresses, IP addresses, payment cards and phone numbers that
 match a strict pattern and pass its check.  Each seed, and each other string that
 looks like an identifier, is an instance in a graph; its lexical patterns are the
 word before it with the outline of its last characters, and that outline alone.
-A pattern is trusted as far as its instances are, an instance as far as its best
-pattern, and a few rounds spread trust from the seeds.  Instances of trusted
-patterns are reported as well.  All of it is DataFrame work in the JVM.
+A pattern is trusted when enough of its instances are known and few contradict it,
+by being of another kind or failing the check of its kind.  What trusted patterns
+find is known from then on and supports further patterns, until nothing new is found.
+All instances found are reported as well.  All of it is DataFrame work in the JVM.
 
 Defined results for unusual rows: a missing or empty text has no spans.  Repeated
 rows each get the same result.  Positions count code points; ends are exclusive.
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 from paddock.llm.tables import shuffled, stored
 
 KINDS = ("email", "ip", "card", "phone")
-ROUNDS = 3
 MIN_TRUST = 0.8
 MIN_SUPPORT = 5
+FOUND_WEIGHT = 0.9
 
 # Possessive runs and a start at the edge of a run keep long runs linear without changing the matches.
 _EMAIL = (r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@"
@@ -111,31 +112,40 @@ def _outline(found: Column) -> Column:
     return F.substring(shape, -8, 8)
 
 
-def _trusted(edges: DataFrame, rounds: int) -> DataFrame:
-    """(pattern, kind, trust) of the patterns that can vouch for new instances.
+def _discovered(edges: DataFrame) -> DataFrame:
+    """(instance, as_kind) of the strings that trusted patterns vouch for.
 
-    ``edges`` has distinct (instance, pattern, kind); kind is null for strings that are no seeds.
+    ``edges`` has one row per instance and pattern, with ``kind`` of a seed, else null, and the kinds it ``fits``.
+    Instances found once stay found, so the rounds end when a round finds no more.
     """
-    trust = None
-    for _ in range(rounds):
-        if trust is None:
-            weighed = edges.withColumn("weight", F.col("kind").isNotNull().cast("double"))
-        else:
-            best = edges.join(trust, "pattern").groupBy("instance").agg(F.max("trust").alias("best"))
-            weighed = edges.join(best, "instance", "left").withColumn(
-                "weight", F.when(F.col("kind").isNotNull(), 1.0).otherwise(F.coalesce("best", F.lit(0.0))))
-        trust = stored(weighed.groupBy("pattern").agg(
-            (F.sum("weight") / (F.count("*") + 1)).alias("trust"), F.count("kind").alias("support"),
-            F.mode("kind", True).alias("kind")).where(F.col("support") >= MIN_SUPPORT).select("pattern", "trust", F.col(
-                "kind").alias("as_kind")))
-    return trust.where(F.col("trust") >= MIN_TRUST)
-
-
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       rounds: int = ROUNDS) -> DataFrame:
+    found = None
+    while True:
+        known = edges.withColumn("as_kind", F.lit(None).cast("int")) if found is None else edges.join(found, "instance", "left")
+        known = known.withColumn("taken", F.coalesce("kind", "as_kind")).withColumn(
+            "weight", F.when(F.col("kind").isNotNull(), 1.0).otherwise(FOUND_WEIGHT))
+        # Per kind: instances known to be of it, their weight, and unknown ones that may be of it.
+        tally = known.groupBy("pattern").agg(F.count("*").alias("total"), F.array(*(F.struct(
+            F.count_if(F.col("taken") == k).alias("support"), F.lit(k).alias("kind"),
+            F.coalesce(F.sum(F.when(F.col("taken") == k, F.col("weight"))), F.lit(0.0)).alias("weight"),
+            F.count_if(F.col("taken").isNull() & F.array_contains("fits", k)).alias("open")) for k in range(len(KINDS)))).alias("kinds"))
+        best = tally.select("pattern", "total", F.array_max("kinds").alias("best")).select("pattern", "total", "best.*")
+        # An outline without its context also fits dates and amounts, so there unknown strings count against it.
+        excused = F.when(F.col("pattern").startswith("* "), 0).otherwise(F.col("open"))
+        trusted = stored(best.where(F.col("support") >= MIN_SUPPORT).select(
+            "pattern", F.col("kind").alias("new_kind"), (F.col("weight") / (F.col("total") - excused + 1)).alias("trust")).where(
+            F.col("trust") >= MIN_TRUST))
+        more = stored(known.where("taken is null").join(trusted, "pattern").where(
+            F.array_contains("fits", F.col("new_kind"))).groupBy("instance").agg(
+            F.max_by("new_kind", F.struct("trust", "pattern")).alias("as_kind")))
+        found, last = more if found is None else found.unionByName(more), more.isEmpty()
+        if last:
+            return found
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, seeds, spans) for documents with any: arrays of (start, end, kind); kind indexes ``KINDS``.
 
-    ``spans`` holds every seed and what the trusted patterns add; additions never overlap a seed.
+    ``spans`` holds every seed and all that the trusted patterns find; additions never overlap a seed.
     """
     text = F.col("text")
     scanned = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(text.rlike("[0-9@]"))
@@ -148,14 +158,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     each = hits.select("id", "seeds", F.explode("looks").alias("look")).select(
         "id", "look", F.filter("seeds", lambda s: (s["start"] < F.col("look.end")) & (
             s["end"] > F.col("look.start"))).alias("under")).select(
-        "id", "look.start", "look.end", F.col("look.found").alias("instance"),
-        F.when(F.size("under") == 1, F.col("under")[0]["kind"]).alias("kind"), F.size("under").alias("seeds_under"),
-        F.explode(F.array(F.concat_ws(" ", "look.before", _outline(F.col("look.found"))),
-                          F.concat(F.lit("* "), _outline(F.col("look.found"))))).alias("pattern"))
-    trust = _trusted(stored(each.select("instance", "pattern", "kind").distinct()), rounds)
-    added = each.where("seeds_under = 0").join(trust, "pattern").where(F.array_contains(_fits(F.col("instance")), F.col("as_kind"))).groupBy(
-        "id", "start", "end").agg(F.max_by("as_kind", F.struct("trust", "pattern")).alias("kind")).groupBy("id").agg(
-        F.collect_list(F.struct("start", "end", "kind").cast(_SPAN)).alias("added"))
+        "id", "look.start", "look.end", "look.before", F.col("look.found").alias("instance"),
+        F.when(F.size("under") == 1, F.col("under")[0]["kind"]).alias("kind"), F.size("under").alias("seeds_under"))
+    outline = _outline(F.col("instance"))
+    edges = each.where("seeds_under < 2").select("instance", "kind", F.explode(F.array(
+        F.concat_ws(" ", "before", outline), F.concat(F.lit("* "), outline))).alias("pattern")).groupBy(
+        "instance", "pattern").agg(F.max("kind").alias("kind"))
+    found = _discovered(stored(edges.withColumn("fits", F.when(F.col("kind").isNull(), _fits(F.col("instance"))))))
+    added = each.where("seeds_under = 0").join(found, "instance").groupBy("id").agg(
+        F.collect_list(F.struct("start", "end", F.col("as_kind").alias("kind")).cast(_SPAN)).alias("added"))
     return hits.join(added, "id", "left").select(F.col("id").alias(id_col), "seeds", F.when(
         F.col("added").isNull(), F.col("seeds")).otherwise(_ordered(F.concat("seeds", "added"))).alias("spans"))
 

@@ -139,6 +139,16 @@ def test_identifiers_of_plain_digits_are_found_and_failed_ones_are_not(spark):
     assert spans.get(97) == [(12, 24, 3)] and not spans.get(98) and not spans.get(99)
 
 
+def test_found_identifiers_lead_to_further_contexts(spark):
+    # Numbers made up for the test: few have a country code, and "fax" is only followed by numbers known from "call".
+    rows = [f"please call +1 555-555-{i:04d} today" for i in range(10)]
+    rows += [f"please call 555-123-{i:04d} today" for i in range(60)] + [f"or fax 555-123-{i:04d} today" for i in range(30)]
+    rows += ["or fax 555-999-0000 today", "on 2020-10-12 at noon", "about 555-444-3333 of them"]
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"))
+    spans = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in found.collect()}
+    assert all(spans[i] == [(12, 24, 3)] for i in range(10, 70)) and spans[100] == [(7, 19, 3)] and not spans[101]
+
+
 def test_quality_counts_and_verdict(docs, texts, spark):
     ratios = quality_rules.fit_log_ratios(docs, spark.range(0, 20).withColumnRenamed("id", "doc_id"))
     for row in quality_rules.judge(docs, ratios).collect():
