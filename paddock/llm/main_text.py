@@ -3,7 +3,9 @@
 Paragraphs give points for their length and commas to the elements around them,
 less to farther ones, and links take points away.  The element with the most
 points holds the article; its neighbours stay when they score well themselves.
-Elements that are page furniture by their tag, role or class never take part.
+Elements that are page furniture by their tag or role never take part.  Those named
+like furniture in their class or id take no part either, unless one of them holds
+most of the page's text, as a wrapper with the class "has-sidebar" does.
 
 Defined results for unusual rows: a missing or empty page, and one without text
 outside its furniture, gives an empty text.  Unclosed, misnested and cut-off
@@ -30,7 +32,7 @@ FURNITURE_TAGS = frozenset("aside button canvas datalist dialog fieldset footer
                            "object option script select style svg template textarea title".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                             "search toolbar".split())
-# Words in a class or id that mark furniture.
+# Words in a class or id that mark furniture, except around most of the page's text.
 FURNITURE_NAMES = frozenset(
     "ad ads adbox adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
     "commentlist consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
@@ -49,6 +51,8 @@ _ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|
 # Elements whose content is not markup.
 _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
 SIBLING_SHARE = 0.2
+# A single block as long as this can be a whole article.
+LONG_BLOCK = 500
 
 
 class _Tree:
@@ -56,6 +60,7 @@ class _Tree:
 
     def __init__(self):
         self.parent, self.tag, self.furniture = [-1], [""], [False]
+        self.named = [0]  # the nearest element around, or the element itself, with a name of furniture
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
@@ -121,24 +126,54 @@ class _Tree:
         holder = self.open[-1]
         self.parent.append(holder)
         self.tag.append(tag)
-        self.furniture.append(self.furniture[holder] or self._is_furniture(tag, attributes))
+        by_kind, by_name = self._is_furniture(tag, attributes)
+        self.furniture.append(self.furniture[holder] or by_kind or by_name and tag in INLINE)
+        self.named.append(len(self.tag) - 1 if by_name else self.named[holder])
         self.open.append(len(self.tag) - 1)
         self._links += tag == "a"
 
-    def _is_furniture(self, tag: str, attributes: str) -> bool:
+    def _is_furniture(self, tag: str, attributes: str) -> tuple[bool, bool]:
+        """Whether an element is furniture by its tag, role or state, and whether its names say so."""
         if tag in FURNITURE_TAGS:
-            return True
+            return True, False
         if tag == "header":  # the heading of an article belongs to it
-            return not any(self.tag[n] in ("article", "main") for n in self.open)
+            return not any(self.tag[n] in ("article", "main") for n in self.open), False
         if not attributes or tag in INLINE and "hidden" not in attributes or tag in ("html", "body", "main"):
-            return False
+            return False, False
+        by_name = False
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), unescape("".join(values))
             if name == "hidden" or name == "role" and value.lower() in FURNITURE_ROLES:
-                return True
+                return True, False
             if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(value))):
-                return True
-        return False
+                by_name = True
+        return False, by_name
+
+    def drop_named(self) -> None:
+        """Drop the blocks in elements named like furniture, but not in those around most of the text.
+
+        Text counts for the nearest such element only: many comments, each with a name
+        of its own, never outweigh an article.  Text in an article or main element counts twice.
+        """
+        if not any(self.named[holder] for holder, _, _ in self.blocks):
+            return
+        inside = [False]
+        for parent, tag in zip(self.parent[1:], self.tag[1:]):
+            inside.append(inside[parent] or tag in ("article", "main"))
+        points: dict[int, float] = {0: 0.0}
+        blocks: dict[int, int] = {}
+        for holder, text, linked in self.blocks:
+            name = self.named[holder]
+            free = 1 - min(linked, len(text)) / len(text)
+            points[name] = points.get(name, 0) + _worth(text) * free * (1 + inside[holder])
+            blocks[name] = blocks.get(name, 0) + (2 if inside[holder] or len(text) >= LONG_BLOCK else 1)
+        # One short block alone is a notice, not an article.
+        name = max((n for n in points if not n or blocks[n] > 1), key=lambda n: (points[n], -n))
+        spared = {0}
+        while name:
+            spared.add(name)
+            name = self.named[self.parent[name]]
+        self.blocks = [block for block in self.blocks if self.named[block[0]] in spared]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -158,12 +193,16 @@ class _Tree:
                 self._linked += len(data)
 
 
+def _worth(text: str) -> float:
+    return 1 + text.count(",") + len(text) / 100
+
+
 def _scores(tree: _Tree) -> dict[int, float]:
     """Points of every element that lies around a paragraph, after the discount for links."""
     points: dict[int, float] = {}
     sizes: dict[int, list[int]] = {}
     for holder, text, linked in tree.blocks:
-        worth = 1 + text.count(",") + len(text) / 100
+        worth = _worth(text)
         node, level = (tree.parent[holder] if tree.tag[holder] not in ("article", "main", "body") else holder), 1
         while node > 0:
             points[node] = points.get(node, 0) + worth / level
@@ -178,6 +217,7 @@ def extract(html: str) -> str:
     """The main text: one line per block, in page order."""
     tree = _Tree()
     tree.read(html)
+    tree.drop_named()
     scores = _scores(tree)
     if not scores:
         return "\n".join(text for _, text, _ in tree.blocks)

@@ -191,6 +191,16 @@ def test_main_text_leaves_furniture_out():
     assert main_text.extract("") == "" and main_text.extract("<p>cut <a hre") == "cut"
 
 
+def test_main_text_survives_names_of_furniture_around_it():
+    # Pages made up for the test.
+    article = "<h1>Title</h1><p>First, with a comma.</p><p>Second line</p>"
+    comments = "<div id=comments>" + "<div class=comment><p>Nice, nice, nice</p></div>" * 9 + "</div>"
+    for around in ('<div class="content has-sidebar">', '<div class="post social">', '<article class="post share">'):
+        for page in (article, f"{article}{comments}"):
+            assert main_text.extract(f"<div class=cookies>We use them</div>{around}{page}") == "Title\nFirst, with a comma.\nSecond line"
+    assert main_text.extract("<div class=cookies>We use them</div>") == ""
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Captures made up for the test, one in each version of the format.
     def arc(version, line):
