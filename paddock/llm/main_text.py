@@ -2,7 +2,8 @@
 
 Paragraphs give points for their length and commas to the elements around them,
 less to farther ones, and links take points away.  The element with the most
-points holds the article; its neighbours stay when they score well themselves.
+points holds the article, or a part of it: the article or main element around it
+stays as a whole, but for blocks of links.  Neighbours stay when they score well themselves.
 Elements that are page furniture by their tag or role never take part.  Those named
 like furniture in their class or id take no part either, unless one of them holds
 most of the page's text, as a wrapper with the class "has-sidebar" does.
@@ -50,6 +51,7 @@ _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|
 _ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
 # Elements whose content is not markup.
 _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 # A single block as long as this can be a whole article.
 LONG_BLOCK = 500
@@ -213,6 +215,16 @@ def _scores(tree: _Tree) -> dict[int, float]:
     return {node: value * (1 - sizes[node][1] / sizes[node][0]) for node, value in points.items()}
 
 
+def _whole(tree: _Tree, best: int) -> int:
+    """The outermost article element around ``best``, else the main element, else ``best`` itself."""
+    found, node = best, best
+    while node > 0:
+        if tree.tag[node] == "article" or tree.tag[node] == "main" and tree.tag[found] != "article":
+            found = node
+        node = tree.parent[node]
+    return found
+
+
 def extract(html: str) -> str:
     """The main text: one line per block, in page order."""
     tree = _Tree()
@@ -222,17 +234,20 @@ def extract(html: str) -> str:
     if not scores:
         return "\n".join(text for _, text, _ in tree.blocks)
     best = max(scores, key=lambda node: (scores[node], -node))
-    around = tree.parent[best]
-    kept = {best} | {node for node, value in scores.items()
-                     if tree.parent[node] == around and value >= SIBLING_SHARE * scores[best]}
+    whole = _whole(tree, best)
+    around = tree.parent[whole]
+    # A header beside the article has its title; headers of the page are furniture and have no blocks.
+    kept = {best, whole} | {node for node in range(1, len(tree.tag)) if tree.parent[node] == around and (
+        scores.get(node, 0) >= SIBLING_SHARE * scores[best] or tree.tag[node] == "header")}
     lines = []
     for holder, text, linked in tree.blocks:
-        node, child = holder, holder
+        node = holder
         while node > 0 and node not in kept and tree.parent[node] != around:
             node = tree.parent[node]
-            child = node
-        beside = child == holder and tree.parent[holder] == around and linked * 2 < len(text)
-        if node in kept or beside:
+        beside = node == holder and tree.parent[holder] == around
+        # Beside the best element, blocks of links lead elsewhere; a linked heading is still a heading.
+        if node in kept and (node != whole or whole == best or tree.tag[holder] in HEADINGS) or (
+                beside or node == whole) and linked * 2 < len(text):
             lines.append(text)
     return "\n".join(lines)
 

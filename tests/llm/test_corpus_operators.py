@@ -201,6 +201,17 @@ def test_main_text_survives_names_of_furniture_around_it():
     assert main_text.extract("<div class=cookies>We use them</div>") == ""
 
 
+def test_main_text_keeps_every_part_of_an_article():
+    # A page made up for the test; one section outweighs all others together.
+    long = "Many words, one after another, and on, and on, and on"
+    parts = "<header><h1>Title</h1></header><section><p>Short</p></section><section>{}</section><div><ul><li>Item</ul></div>"
+    page = parts.format(f"<p>{long}</p>" * 9) + "<div><table><tr><td>Cell</table></div><div><p><a href=/>Elsewhere</a></p></div>"
+    want = "\n".join(["Title", "Short", *[long] * 9, "Item", "Cell"])
+    for tag in ("article", "main"):
+        assert main_text.extract(f"<div><p>Before</div><{tag}>{page}</{tag}><div><p>After</div>") == want
+    assert main_text.extract(f"<main><header><h1>Title</h1></header><article><p>{long}</article></main>") == f"Title\n{long}"
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Captures made up for the test, one in each version of the format.
     def arc(version, line):
