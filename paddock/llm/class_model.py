@@ -2,13 +2,14 @@
 
 The most frequent words are put into classes by exchange clustering: each moves to
 the class that raises the likelihood of the class bigrams most, until none moves.
-All other words of the training texts join a class of words about as frequent.
-Counts cover every training text.  The vocabulary grows with the corpus and is never
+Every other word of the training texts joins the class that fits its neighbours best
+by the same measure; a few sweeps repeat this with the classes found so far, all words
+moving at once.  Counts cover every training text.  The vocabulary grows with the corpus and is never
 broadcast: documents are handled in chunks, each chunk asks for the words it holds
 and gets their counts and classes through a join.
 
 Defined results for unusual rows: a missing or empty text is one end token.  Words
-never seen in training share one slot in the class of words seen once.  Without
+never seen in training share one slot in the class with most words seen once.  Without
 training texts every word is unseen.
 """
 
@@ -23,17 +24,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import shuffled, stored
+from paddock.llm.words import hash_words, slices, text_bytes
 
 CLUSTERED_WORDS = 1024
 CLASSES = 48
-BANDS = 48
 SWEEPS = 12
+JOINING_SWEEPS = 3
 BACKOFF = 20.0
 CHUNK_IDS = 4096
 LONG_TEXT = 1 << 17
 _HELD_WORDS = 400_000
 END = b""
-_SEEN_ONCE = CLASSES
+_END_ID = np.uint64(0)
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -59,24 +61,125 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out()
 
 
-def _count_pairs(frequent: list[bytes]):
-    size = len(frequent)
+def _with_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds the 64-bit hash of each word."""
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(word_ids(batch.column(0)).view(np.int64))],
+                                         names=["word", "count", "id"])
+
+
+def word_ids(column: pa.Array) -> np.ndarray:
+    """The hash of each word; the end token has its own."""
+    data, offsets = text_bytes(column.cast(pa.string()))
+    ids = np.full(len(column), _END_ID)
+    ids[np.diff(offsets) > 0] = hash_words(data, offsets)[0]
+    return ids
+
+
+def _steps(batches: Iterator[pa.RecordBatch], core: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of many texts, an end token around each text, and their places in ``core`` or -1."""
+    order = np.argsort(core)
+    for whole in batches:
+        for batch in slices(whole, "text"):
+            hashes, bounds = hash_words(*text_bytes(batch.column(0)))
+            ids = np.insert(hashes, bounds, _END_ID)
+            near = order[np.minimum(np.searchsorted(core, ids, sorter=order), len(core) - 1)]
+            yield ids, np.where(core[near] == ids, near, -1)
+
+
+def _count_pairs(core: np.ndarray):
+    size = len(core)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {word: k for k, word in enumerate(frequent)}
         total = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens(text.as_py())
-                at = np.fromiter((place.get(word, -1) for word in words), np.int64, len(words))
-                before = np.concatenate([[place[END]], at[:-1]])
-                known = (at >= 0) & (before >= 0)
-                np.add.at(total, before[known] * size + at[known], 1)
+        for _, at in _steps(batches, core):
+            known = (at[:-1] >= 0) & (at[1:] >= 0)
+            np.add.at(total, at[:-1][known] * size + at[1:][known], 1)
         cells = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total[cells])], names=["cell", "count"])
     return run
 
 
+def _contexts(core: np.ndarray, classes: np.ndarray):
+    """A row per step with a word outside the core.
+
+    ``cell`` is the class of a core word after ``word``, or ``CLASSES`` more for one before it; it is -1 when
+    the next word, ``other``, is outside the core too.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, at in _steps(batches, core):
+            kind = np.where(at >= 0, classes[at], -1)
+            ids, outside = ids.view(np.int64), at < 0
+            first, second = np.flatnonzero(outside[:-1]), np.flatnonzero(outside[1:] & ~outside[:-1])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.concatenate([ids[first], ids[second + 1]])),
+                pa.array(np.concatenate([np.where(outside[first + 1], ids[first + 1], 0), np.zeros(len(second), np.int64)])),
+                pa.array(np.concatenate([kind[first + 1], CLASSES + kind[second]]).astype(np.int32))], names=["word", "other", "cell"])
+    return run
+
+
+def _bits(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def _join_best(joint: np.ndarray):
+    """The class of each word with the highest gain in likelihood, given counts [class, next class]."""
+    beside, totals = np.concatenate([joint.T, joint]), (joint.sum(axis=1), joint.sum(axis=0))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for start in range(0, whole.num_rows, 2000):
+                batch = whole.slice(start, 2000)
+                old, lists = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
+                cells, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
+                cell, count = (cells.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+                heads, word = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+                rest = beside[cell]
+                placed = np.flatnonzero(old[word] >= 0)  # a word's own counts leave its old class first
+                rest[placed, old[word[placed]]] -= count[placed]
+                gain = np.add.reduceat(_bits(rest + count[:, None]) - _bits(rest), heads)
+                for total, side in zip(totals, (cell < CLASSES, cell >= CLASSES)):
+                    own = np.add.reduceat(count * side, heads)
+                    left = np.tile(total, (len(sizes), 1))
+                    placed = np.flatnonzero(old >= 0)
+                    left[placed, old[placed]] -= own[placed]
+                    gain -= _bits(left + own[:, None]) - _bits(left)
+                yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.argmax(axis=1).astype(np.int32))],
+                                                 names=["word", "kind"])
+    return run
+
+
+def _join_classes(learned: DataFrame, core: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
+    """(word, kind) for the hash of every word outside the core."""
+    steps = stored(learned.mapInArrow(_contexts(core, classes), "word long, other long, cell int").groupBy(
+        "word", "other", "cell").agg(F.count("*").alias("n")))
+    member = np.eye(CLASSES)[classes]
+    among_core, placed = member.T @ pairs @ member, None
+    beside_core = steps.where("cell >= 0").select("word", "cell", "n", F.col("n").alias("m"))
+    others = steps.where("cell < 0").select("word", "other", "n")
+    for _ in range(JOINING_SWEEPS):
+        rows, joint = beside_core, among_core
+        if placed is not None:  # ``m`` counts each step between two words outside the core once
+            after = others.join(placed.withColumnRenamed("word", "other"), "other").select(
+                "word", F.col("kind").alias("cell"), "n", F.col("n").alias("m"))
+            before = others.join(placed, "word").select(
+                F.col("other").alias("word"), (F.col("kind") + CLASSES).alias("cell"), "n", F.lit(0).cast("long").alias("m"))
+            rows = rows.unionByName(after).unionByName(before)
+        # One word outside the core has a small share of all steps, so its rows fit one task.
+        near = rows.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).groupBy(
+            "word").agg(F.collect_list(F.struct("cell", "n", "m")).alias("cells"))
+        if placed is None:
+            near = near.select("word", F.lit(-1).alias("kind"), "cells")
+        else:
+            near = stored(near.join(placed, "word", "left").select("word", F.coalesce("kind", F.lit(-1)).alias("kind"), "cells"))
+            sums = _summed(near.where("kind >= 0").select("kind", F.explode("cells").alias("c")).select(
+                (F.col("kind") * 2 * CLASSES + F.col("c.cell")).alias("cell"), F.col("c.m").alias("count")),
+                2 * CLASSES * CLASSES).reshape(CLASSES, 2, CLASSES)
+            joint = among_core + sums[:, 0] + sums[:, 1].T
+        placed = stored(near.mapInArrow(_join_best(joint), "word long, kind int"))
+    return placed
+
+
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """The class of each word, given counts [word, next word]; words come in order of frequency."""
     size = len(pairs)
@@ -87,9 +190,6 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
         before[c] = pairs[chosen == c].sum(axis=0)
     joint = np.stack([after[chosen == c].sum(axis=0) for c in range(classes)])
 
-    def bits(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     for _ in range(sweeps):
         moved = 0
         for w in range(size):
@@ -103,11 +203,11 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
             rest[old, old] -= own
             # Likelihood change of the class bigrams, and of the class totals, for a move into each class.
             diagonal = np.diag(rest)
-            gain = (bits(rest + row) - bits(rest)).sum(axis=1) + (bits(rest + column[:, None]) - bits(rest)).sum(axis=0)
-            gain -= bits(diagonal + row) + bits(diagonal + column) - bits(diagonal + row + column + own) - bits(diagonal)
+            gain = (_bits(rest + row) - _bits(rest)).sum(axis=1) + (_bits(rest + column[:, None]) - _bits(rest)).sum(axis=0)
+            gain -= _bits(diagonal + row) + _bits(diagonal + column) - _bits(diagonal + row + column + own) - _bits(diagonal)
             for axis, part in ((1, row.sum() + own), (0, column.sum() + own)):
                 sums = rest.sum(axis=axis)
-                gain -= bits(sums + part) - bits(sums)
+                gain -= _bits(sums + part) - _bits(sums)
             new = int(np.argmax(gain))
             if gain[new] <= gain[old] + 1e-9:
                 new = old
@@ -138,12 +238,12 @@ def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              names=["chunk", "word"])
 
 
-def _look_up(total: int, distinct: int):
+def _look_up(total: int, distinct: int, unseen_kind: int):
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
         names = ["id", "training", "n_tokens", "n_known", "base_score", "emission", "classes"]
         place = {word: k for k, word in enumerate(known.column("word").to_pylist())}
         counts, kinds, emits = (np.append(known.column(name).to_numpy(), last) for name, last in (
-            ("count", 0), ("kind", _SEEN_ONCE), ("emission", np.nan)))
+            ("count", 0), ("kind", unseen_kind), ("emission", np.nan)))
         unseen = known.column("unseen")[0].as_py() if known.num_rows else 0.0
         emits = np.where(np.isnan(emits), unseen, emits)
         base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
@@ -162,11 +262,11 @@ def _look_up(total: int, distinct: int):
 def _follow(row_classes: bytes) -> np.ndarray:
     """One number per step from a class to the next; a text begins after an end token."""
     kinds = np.frombuffer(row_classes, np.uint8).astype(np.int64)
-    return np.concatenate([kinds[-1:], kinds[:-1]]) * (CLASSES + BANDS) + kinds
+    return np.concatenate([kinds[-1:], kinds[:-1]]) * CLASSES + kinds
 
 
 def _count_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((CLASSES + BANDS) ** 2, np.int64)
+    total = np.zeros(CLASSES ** 2, np.int64)
     for batch in batches:
         for kinds in batch.column(0):
             total += np.bincount(_follow(kinds.as_py()), minlength=len(total))
@@ -195,21 +295,25 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     total, distinct = (value or 0 for value in counts.agg(F.sum("count"), F.count("*")).first())
     top = [bytes(row["word"]) for row in counts.orderBy(F.desc("count"), "word").limit(CLUSTERED_WORDS).collect()]
     frequent = [END, *(word for word in top if word != END)]
-    pairs = _summed(learned.mapInArrow(_count_pairs(frequent), "cell long, count long"), len(frequent) ** 2)
-    classes = exchange_classes(pairs.reshape(len(frequent), -1))
+    core = word_ids(pa.array(frequent, pa.binary()))
+    pairs = _summed(learned.mapInArrow(_count_pairs(core), "cell long, count long"), len(core) ** 2).reshape(len(core), -1)
+    classes = exchange_classes(pairs)
+    joined = _join_classes(learned, core, classes, pairs)
 
     named = spark.createDataFrame([(word, int(kind)) for word, kind in zip(frequent, classes)], "word binary, cluster int")
-    band = F.least(F.floor(F.log2("count")), F.lit(BANDS - 1)).cast("int") + CLASSES
-    vocabulary = counts.join(F.broadcast(named), "word", "left").select("word", "count", F.coalesce("cluster", band).alias("kind"))
-    sizes = {row["kind"]: (row["tokens"], row["words"]) for row in vocabulary.groupBy("kind").agg(
-        F.sum("count").alias("tokens"), F.count("*").alias("words")).collect()}
-    # Words seen once leave half a count to each word and to the slot of unseen ones.
-    once_tokens, once_words = sizes.get(_SEEN_ONCE, (0, 0))
-    once = once_tokens + 0.5 * (once_words + 1)
-    mass = F.create_map(*(F.lit(x) for kind, (size, _) in {**sizes, -1: (1, 0)}.items() for x in (
-        kind, float(once if kind == _SEEN_ONCE else size))))
-    emission = F.log10((F.col("count") + F.when(F.col("kind") == _SEEN_ONCE, 0.5).otherwise(0.0)) / mass[F.col("kind")])
-    unseen = float(np.log10(0.5 / once))
+    vocabulary = stored(counts.mapInArrow(_with_ids, "word binary, count long, id long").join(
+        F.broadcast(named), "word", "left").join(joined.select(F.col("word").alias("id"), "kind"), "id", "left").select(
+        "word", "count", F.coalesce("cluster", "kind", F.lit(0)).alias("kind")))
+    sizes = {row["kind"]: (row["tokens"], row["words"], row["once"]) for row in vocabulary.groupBy("kind").agg(
+        F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once")).collect()}
+    # The class of unseen words leaves half a count to each of its words and to their slot.
+    unseen_kind = max(sizes, key=lambda kind: (sizes[kind][2], -kind), default=0)
+    open_tokens, open_words, _ = sizes.get(unseen_kind, (0, 0, 0))
+    open_mass = open_tokens + 0.5 * (open_words + 1)
+    mass = F.create_map(*(F.lit(x) for kind, (size, *_) in {**sizes, -1: (1,)}.items() for x in (
+        kind, float(open_mass if kind == unseen_kind else size))))
+    emission = F.log10((F.col("count") + F.when(F.col("kind") == unseen_kind, 0.5).otherwise(0.0)) / mass[F.col("kind")])
+    unseen = float(np.log10(0.5 / open_mass))
 
     # A very long text is a chunk of its own, so a chunk's size is bounded.
     chunk = F.when(F.length("text") > LONG_TEXT, -1 - F.abs("id")).otherwise(F.floor(F.col("id") / CHUNK_IDS)).cast("long")
@@ -217,12 +321,11 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     answers = shuffled(chunked.select("chunk", "text").mapInArrow(_ask, "chunk long, word binary")).join(
         vocabulary.withColumn("emission", emission), "word").withColumn("unseen", F.lit(unseen))
     looked = stored(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _look_up(total, distinct), "id long, training boolean, n_tokens long, n_known long, base_score double, "
+        _look_up(total, distinct, unseen_kind), "id long, training boolean, n_tokens long, n_known long, base_score double, "
                                    "emission double, classes binary"))
-    kinds = CLASSES + BANDS
     steps = _summed(looked.where("training").select("classes").mapInArrow(_count_steps, "cell long, count long"),
-                    kinds ** 2).reshape(kinds, kinds)
-    share = (steps.sum(axis=0) + 0.5) / (steps.sum() + 0.5 * kinds)
+                    CLASSES ** 2).reshape(CLASSES, CLASSES)
+    share = (steps.sum(axis=0) + 0.5) / (steps.sum() + 0.5 * CLASSES)
     follow = np.log10((steps + BACKOFF * share) / (steps.sum(axis=1, keepdims=True) + BACKOFF)).reshape(-1)
 
     def add_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -182,6 +182,15 @@ def test_class_model_is_a_distribution_and_beats_word_frequencies(spark):
     assert {r["n_tokens"] for r in scored} == {81, 1}
 
 
+def test_rare_words_get_classes_from_their_neighbours(spark):
+    draw = random.Random(6)
+    nouns, verbs = [f"n{i}" for i in range(1500)], [f"v{i}" for i in range(1500)]
+    rows = [(i, " ".join(w for _ in range(50) for w in (draw.choice(nouns), draw.choice(verbs)))) for i in range(600)]
+    out = class_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 5 != 1)
+    held = out.where("not training").agg(F.sum(F.col("score") - F.col("base_score")) / F.sum("n_tokens")).first()[0]
+    assert held > 0.2  # knowing which half of the words comes next is worth at most log10(2), about 0.3
+
+
 def test_main_text_leaves_furniture_out():
     # A page made up for the test.
     page = """<header>Site</header><nav><a href=/>Home</a></nav><div class="post"><h1>Title</h1><p>First, with a
