@@ -29,9 +29,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; items of a few words also occur in clean text."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    leaks = decontamination.benchmark_overlaps(docs, benchmark).select("doc_id").distinct()
+    leaks = decontamination.benchmark_overlaps(docs, benchmark).where(
+        F.col("n_words") >= decontamination.MIN_WORDS).select("doc_id").distinct()
     return shuffled(docs).join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -11,6 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from paddock.llm import (
     archives, byte_pairs, class_model, decontamination, main_text, near_duplicates, personal_data, quality_classifier,
     quality_rules, repeated_passages,
@@ -110,6 +111,13 @@ def test_passages_with_replaced_words_are_found(spark):
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(0, 0), (1, 2), (4, 6)}
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    item = _sentences(11, 1)[0]
+    spark.createDataFrame([(0, "yes"), (1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(0, "oh yes it is"), (1, "before " + item)], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()] == [0]
+
+
 def test_personal_data_spans_and_masking(spark):
     # Addresses and numbers made up for the test.
     rows = [(0, "é write to a.b@mail.example.com, or +1 (555) 555-0100."), (1, "host 10.0.0.256 or 10.0.0.25"),
