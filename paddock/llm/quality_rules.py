@@ -3,7 +3,8 @@
 Likeness is the mean, over a document's words and word pairs, of the log ratio of
 two multinomials over hashed n-grams: one from trusted documents, one from the
 whole corpus.  A fixed threshold decides every document.  All work is done with
-SQL functions in the JVM, without a shuffle of text.
+SQL functions in the JVM.  Text is shuffled only when the trusted ids are too many to
+send to every task.
 
 Defined results for unusual rows: a missing or empty text has no words and fails
 the plain rules.  Repeated rows each get the same result.  With no trusted
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELLS = 1 << 14
-TRUSTED_DOCS = 20_000
 THRESHOLD = -0.04
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -46,16 +46,14 @@ def _cell(gram: Column) -> Column:
     return F.pmod(gram, F.lit(CELLS)).cast("int")
 
 
-def fit_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   max_trusted: int = TRUSTED_DOCS) -> list[float]:
+def fit_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> list[float]:
     """The log ratio of each cell: its share in trusted documents over its share in the corpus.
 
-    ``trusted`` names trusted documents by id; at most ``max_trusted`` of them, drawn
-    by a hash of the id, form the target.  The corpus counts cover every document.
+    ``trusted`` names trusted documents by id.  Both counts cover every document they stand for.
     """
-    target = trusted.select(F.col(id_col).alias("id")).distinct().orderBy(F.xxhash64("id"), "id").limit(max_trusted)
+    target = trusted.select(F.col(id_col).alias("id")).distinct()
     counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
-        F.broadcast(target.withColumn("target", F.lit(1))), "id", "left").select(
+        target.withColumn("target", F.lit(1)), "id", "left").select(
         "target", _words(F.col("text")).alias("word")).select(
         "target", F.explode(_grams(F.col("word"), _pairs(F.col("word")))).alias("gram")).groupBy(
         _cell(F.col("gram")).alias("cell")).agg(

@@ -169,6 +169,11 @@ def test_quality_counts_and_verdict(docs, texts, spark):
         assert row["base_failed"] == (len(words) < 50 or 2 * len(covered) > len(words))
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(20_500).select(F.col("id").alias("doc_id"), F.concat(F.lit("w"), F.col("id") % 900).alias("text"))
+    assert set(quality_rules.fit_log_ratios(docs, docs)) == {0.0}
+
+
 def test_classifier_separates_held_out_rows(spark):
     good = _sentences(21, 120)
     rows = [(i, t if i % 2 else re.sub(r"(\w+)", r"\1##", t), i % 2) for i, t in enumerate(good)]
