@@ -125,7 +125,7 @@ def _compare(length: int, keep_first: bool):
     def compare(table: pa.Table) -> pa.Table:
         prints, run, offset = _strings(table, length)
         doc, start = table.column("id").to_numpy()[run], table.column("start").to_numpy()[run] + offset
-        order = np.lexsort((start, doc, prints))  # suffix order: equal strings meet, by position
+        order = np.lexsort((start, doc, prints))  # equal strings meet, by position
         same = prints[order][1:] == prints[order][:-1]
         earlier = np.append(False, same)
         found = earlier if keep_first else earlier | np.append(same, False)
