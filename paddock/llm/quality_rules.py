@@ -3,8 +3,7 @@
 Likeness is the mean, over a document's words and word pairs, of the log ratio of
 two multinomials over hashed n-grams: one from trusted documents, one from the
 whole corpus.  A fixed threshold decides every document.  All work is done with
-SQL functions in the JVM.  Text is shuffled only when the trusted ids are too many to
-send to every task.
+SQL functions in the JVM.  Texts meet the trusted ids in a sort-merge join at every size.
 
 Defined results for unusual rows: a missing or empty text has no words and fails
 the plain rules.  Repeated rows each get the same result.  With no trusted
@@ -18,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paddock.llm.tables import shuffled
+
 CELLS = 1 << 14
 THRESHOLD = -0.04
 MIN_WORDS = 50
@@ -52,7 +53,7 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
     ``trusted`` names trusted documents by id.  Both counts cover every document they stand for.
     """
     target = trusted.select(F.col(id_col).alias("id")).distinct()
-    counted = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
+    counted = shuffled(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))).join(
         target.withColumn("target", F.lit(1)), "id", "left").select(
         "target", _words(F.col("text")).alias("word")).select(
         "target", F.explode(_grams(F.col("word"), _pairs(F.col("word")))).alias("gram")).groupBy(
