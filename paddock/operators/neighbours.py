@@ -1,269 +1,332 @@
-"""Nearest-neighbour search on Spark: exact, by pivot-range pruning, or approximate.
+"""Nearest-neighbour search on Spark that visits only the donors near a query.
 
 Distance is the mean of squared differences over the columns both rows have
-(missing values are NaN); with no missing values it orders rows exactly like
-Euclidean distance.  The search never materialises pairs as rows.
-
-Donors are cut into range buckets of a *pivot* column, one whose squared
-difference is a term of the distance (a feature, or a projection of the
-features on a unit vector).  Then, for a query with ``m`` present columns and
-any donor, ``d >= (pivot difference)^2 / m``.
-
-1. Round one: each query is compared with the donors of the bucket its pivot
-   falls in; the local top k is kept.
-2. Round two (exact mode): the k-th distance ``D`` of round one bounds the
-   search: only donors with ``|pivot difference| <= sqrt(m * D)`` can still
-   enter the top k, so each query visits just the buckets overlapping that
-   interval.  Queries with fewer than k candidates visit every bucket.
-
-Work is cogrouped per (bucket, shard): a bucket holds a bounded number of
-donors, and its queries are split into shards of bounded size, each shard
-meeting a copy of the bucket's donors.  Per shard, NumPy computes the distance
-block and emits only the top k per query.  Ties are broken by the smaller
-donor id throughout, so the exact result is deterministic.
+(missing values are null); with no missing values it orders rows exactly like
+Euclidean distance.  The search never makes a row per pair.
+
+Queries that have the same columns share a set of partition trees, one tree for the
+donors that miss the same ones of them.  A tree is cut each time at the median of the
+column that varies most.  The cuts come from a bounded sample; the bounding box of each
+leaf covers every donor in it, so results do not depend on the sample.  As all
+donors of a leaf have the same columns, the columns a query shares with them are known,
+and the gap to the box is a lower bound of the distance to any of them.
+
+1. Each query is compared with the donors of the leaf nearest to it.
+2. Its k-th distance there limits the search: only leaves whose bound is not above
+   it can hold a nearer donor, and only these are visited.
+
+One search serves several target columns: a query takes part for the targets it
+lacks, and the nearest donors are kept for each target apart, among donors that have
+it.  Work is cogrouped per (leaf, piece of its donors, shard of its queries), all of
+bounded size.  Ties are broken by the smaller donor id.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-DONORS_PER_BUCKET = 4096
-QUERIES_PER_TASK = 1024
-_BLOCK = 512
-
-
-def _distance_block(q: np.ndarray, d: np.ndarray) -> np.ndarray:
-    """Mean squared difference over shared columns (NaN = missing), in column order."""
-    total = np.zeros((q.shape[0], d.shape[0]))
-    shared = np.zeros((q.shape[0], d.shape[0]))
-    for j in range(q.shape[1]):
-        diff = q[:, j][:, None] - d[:, j][None, :]
-        present = ~np.isnan(diff)
-        total += np.where(present, diff * diff, 0.0)
-        shared += present
-    with np.errstate(invalid="ignore", divide="ignore"):
-        dist = total / shared
-    dist[shared == 0] = np.inf
-    return dist
-
-
-def _top_k(dist: np.ndarray, donor_ids: np.ndarray, k: int):
-    """Per row: indices of the k smallest distances, ties to the smaller donor id."""
-    n = dist.shape[1]
-    if n <= k:
-        kth = np.full(dist.shape[0], np.inf)
-    else:
-        kth = np.partition(dist, k - 1, axis=1)[:, k - 1]
-    out = []
-    for i in range(dist.shape[0]):
-        idx = np.nonzero(dist[i] <= kth[i])[0] if n > k else np.arange(n)
-        idx = idx[np.isfinite(dist[i, idx])]
-        order = np.lexsort((donor_ids[idx], dist[i, idx]))
-        out.append(idx[order[:k]])
-    return out
-
-
-def _search_fn(cols: Sequence[str], k: int, qid: str, did: str, payload: Sequence[str]):
-    cols = list(cols)
-    payload = list(payload)
-
-    def run(qpdf: pd.DataFrame, dpdf: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"_qid": pd.Series([], dtype="int64"), "_did": pd.Series([], dtype="int64"),
-                              "_dist": pd.Series([], dtype="float64"),
-                              **{f"_p_{c}": pd.Series([], dtype="float64") for c in payload}})
-        if len(qpdf) == 0 or len(dpdf) == 0:
-            return empty
-        dmat = dpdf[cols].to_numpy(dtype=float, na_value=np.nan)
-        dids = dpdf[did].to_numpy(dtype=np.int64)
-        pvals = {c: dpdf[c].to_numpy(dtype=float, na_value=np.nan) for c in payload}
-        qmat = qpdf[cols].to_numpy(dtype=float, na_value=np.nan)
-        qids = qpdf[qid].to_numpy(dtype=np.int64)
-        parts = []
-        for start in range(0, len(qmat), _BLOCK):
-            block = _distance_block(qmat[start:start + _BLOCK], dmat)
-            chosen = _top_k(block, dids, k)
-            rows = np.concatenate([np.full(len(c), start + i) for i, c in enumerate(chosen)]) if chosen else []
-            picks = np.concatenate(chosen) if chosen else []
-            if len(picks) == 0:
-                continue
-            rows = rows.astype(np.int64)
-            picks = picks.astype(np.int64)
-            parts.append(pd.DataFrame({
-                "_qid": qids[rows], "_did": dids[picks], "_dist": block[rows - start, picks],
-                **{f"_p_{c}": pvals[c][picks] for c in payload}}))
-        return pd.concat(parts, ignore_index=True) if parts else empty
 
+LEAF_DONORS = 512
+# Leaves have more donors in tables so large that there would be more leaves than this.
+MAX_LEAVES = 16_384
+# Donors that the cuts are taken from.
+SAMPLE_ROWS = 100_000
+PIECE_DONORS = 4096
+QUERIES_PER_TASK = 2048
+# Leaves that the approximate search visits for each target.
+APPROXIMATE_LEAVES = 3
+_BLOCK_CELLS = 1 << 20
+
+
+@dataclass
+class _Cuts:
+    """The inner nodes of the trees, one tree per set of present columns."""
+
+    roots: dict[int, int]
+    column: np.ndarray
+    at: np.ndarray
+    below: np.ndarray  # children [low side, high side]; a leaf is ~node
+
+    def leaves(self, values: np.ndarray) -> np.ndarray:
+        """The leaf of each row; rows with a set of columns that the sample lacks share one leaf per set."""
+        kinds, place = np.unique(_presence(values), return_inverse=True)
+        node = np.array([self.roots.get(int(kind), ~(len(self.at) + 1 + int(kind))) for kind in kinds], np.int64)[place]
+        inner = np.flatnonzero(node >= 0)
+        while len(inner):
+            at = node[inner]
+            node[inner] = self.below[at, (values[inner, self.column[at]] > self.at[at]).astype(int)]
+            inner = inner[node[inner] >= 0]
+        return ~node
+
+
+def _presence(values: np.ndarray) -> np.ndarray:
+    return (~np.isnan(values)) @ (1 << np.arange(values.shape[1], dtype=np.int64))
+
+
+def _cut(sample: np.ndarray, leaf_rows: float, width: int) -> _Cuts:
+    """Trees whose leaves hold about ``leaf_rows`` rows of the sample, cut at the first ``width`` columns."""
+    roots, column, at, below, leaves = {}, [], [], [], 0
+    kinds = _presence(sample)
+    work = [(sample[kinds == kind], int(kind), None) for kind in np.unique(kinds)]
+    while work:
+        rows, kind, parent = work.pop()
+        spread = np.nan_to_num(rows[:, :width]).std(axis=0)
+        if len(rows) > max(leaf_rows, 1) and np.ptp(np.nan_to_num(rows[:, :width]), axis=0).any():
+            widest = int(np.argmax(spread))
+            values = np.sort(rows[:, widest])
+            middle = values[(len(values) - 1) // 2]
+            middle = middle if middle < values[-1] else values[values < values[-1]].max()
+            node = len(at)
+            column.append(widest), at.append(middle), below.append([0, 0])
+            high = rows[:, widest] > middle
+            work += [(rows[~high], kind, (node, 0)), (rows[high], kind, (node, 1))]
+        else:
+            node, leaves = ~leaves, leaves + 1
+        if parent is None:
+            roots[kind] = node
+        else:
+            below[parent[0]][parent[1]] = node
+    return _Cuts(roots, np.array(column, np.int64), np.array(at), np.array(below, np.int64).reshape(-1, 2))
+
+
+@dataclass
+class _Boxes:
+    """Lowest and highest value of every column in each leaf; columns that its donors or the queries of the tree miss are NaN."""
+
+    leaf: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    has: np.ndarray  # [leaf, target]
+
+    def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per query and leaf: the least distance to a donor there, and the distance to the middle of the box."""
+        near, middle = np.zeros((len(queries), len(self.leaf))), np.zeros((len(queries), len(self.leaf)))
+        there = ~np.isnan(self.low)
+        for value, low, high, has in zip(queries.T, self.low.T, self.high.T, there.T):
+            at = np.flatnonzero(has)
+            value = value[:, None]
+            gap = np.clip(value, low[at], high[at])
+            gap -= value
+            gap *= gap
+            far = value - (low[at] + high[at]) / 2
+            far *= far
+            if len(at) == len(low):
+                near += gap
+                middle += far
+            elif len(at):
+                near[:, at] += gap
+                middle[:, at] += far
+        shared = there.sum(axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            # Slightly below the exact bound, so that rounding never hides a leaf.
+            return np.where(shared > 0, near / shared * (1 - 1e-9), np.inf), middle / np.maximum(shared, 1)
+
+
+def _matrix(batch: pa.RecordBatch | pa.Table, names: Sequence[str]) -> np.ndarray:
+    columns = [batch.column(name).to_numpy(zero_copy_only=False) if isinstance(batch, pa.RecordBatch) else batch.column(name).to_numpy()
+               for name in names]
+    return np.column_stack([np.asarray(c, float) for c in columns]) if columns else np.zeros((batch.num_rows, 0))
+
+
+def _nearest_leaves(boxes: _Boxes, near: np.ndarray, middle: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
+    """For every target a query wants, the ``count`` leaves that have it and are nearest."""
+    chosen = np.zeros(near.shape, bool)
+    for t in range(wanted.shape[1]):
+        able = np.flatnonzero(boxes.has[:, t])
+        rows = np.flatnonzero(wanted[:, t])
+        if not len(able) or not len(rows):
+            continue
+        bound, centre = near[np.ix_(rows, able)], middle[np.ix_(rows, able)]
+        for _ in range(min(count, len(able))):
+            best = np.where(bound == bound.min(axis=1, keepdims=True), centre, np.inf).argmin(axis=1)
+            chosen[rows, able[best]] = True
+            bound[np.arange(len(rows)), best] = np.inf
+    return chosen & np.isfinite(near)
+
+
+def _probe(trees: dict[int, _Boxes], cols: Sequence[str], targets: Sequence[str], count: int, further: bool):
+    """A row per query and leaf to visit: the nearest leaves, or all others within the k-th distances found there."""
+    def chosen(boxes: _Boxes, queries: np.ndarray, wanted: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        near, middle = boxes.bounds(queries)
+        first = _nearest_leaves(boxes, near, middle, wanted, count)
+        if not further:
+            return first
+        within = np.zeros(near.shape, bool)
+        for t in range(len(targets)):
+            within |= (near <= reach[:, [t]]) & boxes.has[:, t] & wanted[:, [t]]
+        return within & np.isfinite(near) & ~first
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            queries, wanted = _matrix(batch, cols), np.isnan(_matrix(batch, [f"_t_{t}" for t in targets]))
+            reach = _matrix(batch, [f"_far_{t}" for t in targets]) if further else wanted
+            kinds = _presence(queries)
+            for kind in np.unique(kinds):
+                boxes, rows = trees[int(kind)], np.flatnonzero(kinds == kind)
+                step = max(1, _BLOCK_CELLS // max(1, len(boxes.leaf)))
+                for start in range(0, len(rows), step):
+                    part = rows[start:start + step]
+                    row, leaf = np.nonzero(chosen(boxes, queries[part], wanted[part], reach[part]))
+                    take = pa.array(part[row])
+                    yield pa.RecordBatch.from_arrays([pa.array(boxes.leaf[leaf]), *(batch.column(name).take(take) for name in ("_id", *cols))],
+                                                     names=["_leaf", "_id", *cols])
     return run
 
 
-def _bucketizer(donors: DataFrame, pivot: str, donors_per_bucket: int):
-    n = donors.count()
-    # At least two buckets: the bucketizer needs one finite cut.
-    buckets = max(2, math.ceil(n / donors_per_bucket))
-    cuts = []
-    if n > 0:
-        probs = [i / buckets for i in range(1, buckets)]
-        found = donors.agg(F.percentile_approx(F.col(pivot).cast("double"), probs,
-                                               max(10_000, 10 * buckets))).first()[0]
-        cuts = sorted(set(float(c) for c in found if c is not None))
-    splits = [-math.inf, *(cuts or [0.0]), math.inf]
-    return splits, n
-
-
-def _assign(df: DataFrame, value: str, splits, out: str) -> DataFrame:
-    b = Bucketizer(splits=splits, inputCol=value, outputCol=out, handleInvalid="keep")
-    return b.transform(df).withColumn(out, F.col(out).cast("int"))
+def _smallest(distance: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of the k smallest cells of each row; columns come in the order that breaks ties."""
+    if distance.shape[1] <= k:
+        return np.nonzero(np.isfinite(distance))
+    picked = np.argpartition(distance, k - 1, axis=1)[:, :k]
+    limit = np.take_along_axis(distance, picked, axis=1).max(axis=1)
+    row, column = np.repeat(np.arange(len(distance)), k), picked.reshape(-1)
+    tied = np.flatnonzero((distance <= limit[:, None]).sum(axis=1) > k)
+    if len(tied):
+        keep = ~np.isin(row, tied)
+        again = [np.argsort(distance[r], kind="stable")[:k] for r in tied]
+        row, column = np.append(row[keep], np.repeat(tied, k)), np.append(column[keep], np.concatenate(again))
+    fine = np.isfinite(distance[row, column])
+    return row[fine], column[fine]
+
+
+def _compare(cols: Sequence[str], targets: Sequence[str], k: int):
+    """The k nearest donors of each query within one leaf."""
+    names = ["_query", "_donor", "_dist", *(f"_v_{t}" for t in targets)]
+
+    def run(queries: pa.Table, donors: pa.Table) -> pa.Table:
+        donors = donors.sort_by("_id")
+        asked, given = _matrix(queries, cols), _matrix(donors, cols)
+        ids, theirs, found = queries.column("_id").to_numpy(), donors.column("_id").to_numpy(), []
+        # All queries that visit a leaf have the same columns, and so have its donors.
+        shared = [c for c in range(len(cols)) if not np.isnan(asked[0, c] + given[0, c])] if len(asked) and len(given) else []
+        step = max(1, _BLOCK_CELLS // max(1, len(given)))
+        for start in range(0, len(asked) if shared else 0, step):
+            part = asked[start:start + step]
+            total, gap = np.zeros((len(part), len(given))), np.empty((len(part), len(given)))
+            for c in shared:
+                np.subtract(part[:, c][:, None], given[:, c], out=gap)
+                gap *= gap
+                total += gap
+            total /= len(shared)
+            row, column = _smallest(total, k)
+            found.append((start + row, column, total[row, column]))
+        row, column, distance = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
+        return pa.table([pa.array(ids[row]), pa.array(theirs[column]), pa.array(distance, pa.float64()),
+                         *(donors.column(f"_t_{t}").take(pa.array(column)) for t in targets)], names=names)
+    return run
 
 
-def _cogroup_search(probes: DataFrame, donors: DataFrame, cols, k, qid, did, payload,
-                    queries_per_task: int) -> DataFrame:
-    """Run the per-bucket top-k for (query, probe bucket) pairs.
+def _visit(probes: DataFrame, donors: DataFrame, cols: Sequence[str], targets: Sequence[str], k: int) -> DataFrame:
+    """Compare queries with the donors of the leaves they ask for.
 
-    Shard counts per bucket form a table with one row per bucket, a number fixed
-    by the bucketing, so it is broadcast under that bound.
+    The table of pieces and shards has one row per leaf, at most ``MAX_LEAVES`` and a few, so it is broadcast.
     """
-    per_bucket = probes.groupBy("_probe").agg(F.count(F.lit(1)).alias("_q"))
-    shards = per_bucket.select(F.col("_probe").alias("_bucket"),
-                               F.greatest(F.lit(1), F.ceil(F.col("_q") / F.lit(queries_per_task)))
-                               .cast("int").alias("_shards"))
-    q = (probes.join(F.broadcast(shards.withColumnRenamed("_bucket", "_probe")), "_probe")
-         .withColumn("_shard", F.pmod(F.xxhash64(F.col(qid)), F.col("_shards")).cast("int"))
-         .select(F.col("_probe").alias("_bucket"), "_shard", qid, *cols))
-    d = (donors.join(F.broadcast(shards), "_bucket")
-         .withColumn("_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-         .select("_bucket", "_shard", did, *cols, *[c for c in payload if c not in cols]))
-    schema = T.StructType([T.StructField("_qid", T.LongType()), T.StructField("_did", T.LongType()),
-                           T.StructField("_dist", T.DoubleType()),
-                           *[T.StructField(f"_p_{c}", T.DoubleType()) for c in payload]])
-    fn = _search_fn(cols, k, qid, did, payload)
-    return q.groupBy("_bucket", "_shard").cogroup(d.groupBy("_bucket", "_shard")).applyInPandas(
-        lambda qp, dp: fn(qp, dp), schema)
-
-
-def nearest(queries: DataFrame, donors: DataFrame, *, query_id: str, donor_id: str, cols: Sequence[str],
-            pivot: str, k: int, exact: bool = True, payload: Sequence[str] = (),
-            donors_per_bucket: int = DONORS_PER_BUCKET, queries_per_task: int = QUERIES_PER_TASK) -> DataFrame:
-    """The k nearest donors of every query.
-
-    ``queries`` and ``donors`` carry an integer id, the distance columns ``cols``
-    (nulls allowed) and a non-null ``pivot`` column whose squared difference is
-    at most the summed squared difference over shared columns.  Returns
-    (query id, donor id, dist, rank 1..k, payload columns of the donor), where
-    ``_p_<name>`` holds each payload column.  ``exact=False`` stops after the
-    first round, run over the query's pivot bucket and its two neighbours: every
-    query still gets its best candidates from the donors nearest on the pivot,
-    with work bounded by three buckets per query.
+    probes = probes.persist(StorageLevel.MEMORY_AND_DISK)
+    shards = probes.groupBy("_leaf").agg(F.ceil(F.count("*") / QUERIES_PER_TASK).cast("int").alias("_shards"))
+    asked = probes.join(F.broadcast(shards.join(donors.select("_leaf", "_pieces").distinct(), "_leaf")), "_leaf").select(
+        "_leaf", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1)).alias("_piece"),
+        F.pmod(F.xxhash64("_id"), "_shards").cast("int").alias("_shard"), "_id", *cols)
+    given = donors.join(F.broadcast(shards), "_leaf").select(
+        "_leaf", "_piece", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)).alias("_shard"), "_id", *cols, *(f"_t_{t}" for t in targets))
+    key = ("_leaf", "_piece", "_shard")
+    return asked.groupBy(*key).cogroup(given.groupBy(*key)).applyInArrow(
+        _compare(cols, targets, k), "_query long, _donor long, _dist double" + "".join(f", `_v_{t}` double" for t in targets))
+
+
+def _best(found: DataFrame, targets: Sequence[str], k: int) -> DataFrame:
+    """Per query and target, the k nearest donors that have it, nearest first."""
+    return found.groupBy("_query").agg(*(F.slice(F.array_sort(F.collect_list(F.when(F.col(f"_v_{t}").isNotNull(), F.struct(
+        F.col("_dist").alias("dist"), F.col("_donor").alias("donor"), F.col(f"_v_{t}").alias("value"))))), 1, k).alias(f"near_{t}")
+        for t in targets))
+
+
+def _seen(values: np.ndarray, kind: int, width: int) -> np.ndarray:
+    """``values`` without the distance columns that queries of this kind miss."""
+    return np.where([c >= width or kind >> c & 1 for c in range(values.shape[1])], values, np.nan)
+
+
+def _indexed(donors: DataFrame, kinds: Sequence[int], cols: Sequence[str], targets: Sequence[str],
+             leaf_donors: int) -> tuple[DataFrame, dict[int, _Boxes]]:
+    """Donors with their leaf and piece for every kind of query, and the boxes of the leaves."""
+    size = donors.count()
+    extra, width = [f"_t_{t}" for t in targets], len(cols)
+    wide = [*cols, *extra]
+    share = max(1, -(-size // SAMPLE_ROWS))
+    sample = _matrix(donors.where(F.pmod(F.xxhash64("_id"), F.lit(share)) == 0).select(*wide).toArrow(), wide)
+    cuts = [_cut(_seen(sample, kind, width), max(leaf_donors, size / MAX_LEAVES) / share, width) for kind in kinds]
+    # A query that has a column needs no donors for it.
+    useful = [[width + i for i, t in enumerate(targets) if t not in cols or not kind >> cols.index(t) & 1] for kind in kinds]
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = _matrix(batch, wide)
+            for number, kind in enumerate(kinds):
+                rows = np.flatnonzero(~np.isnan(values[:, useful[number]]).all(axis=1))
+                leaf = cuts[number].leaves(_seen(values[rows], kind, width)) * len(kinds) + number
+                yield pa.RecordBatch.from_arrays([pa.array(leaf), *(c.take(pa.array(rows)) for c in batch.columns)], names=["_leaf", *batch.schema.names])
+    placed = donors.select("_id", *wide).mapInArrow(place, "_leaf long, _id long" + "".join(f", `{c}` double" for c in wide)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    table = placed.groupBy("_leaf").agg(F.count("*").alias("n"), *(f(c).alias(f"{name}{c}") for c in wide for name, f in (
+        ("low", F.min), ("high", F.max)))).toArrow()
+    leaf, low, high = table.column("_leaf").to_numpy(), _matrix(table, [f"low{c}" for c in wide]), _matrix(table, [f"high{c}" for c in wide])
+    trees = {}
+    for number, kind in enumerate(kinds):
+        own = leaf % len(kinds) == number
+        trees[kind] = _Boxes(leaf[own], _seen(low[own], kind, width)[:, :width], high[own][:, :width], ~np.isnan(low[own][:, width:]))
+    pieces = donors.sparkSession.createDataFrame(pa.table([pa.array(leaf), pa.array(
+        np.ceil(table.column("n").to_numpy() / PIECE_DONORS).astype(np.int32))], names=["_leaf", "_pieces"]))
+    return placed.join(F.broadcast(pieces), "_leaf").withColumn("_piece", F.pmod(F.xxhash64("_id"), "_pieces").cast("int")), trees
+
+
+def nearest(queries: DataFrame, donors: DataFrame, *, id_col: str, cols: Sequence[str], targets: Sequence[str], k: int,
+            exact: bool = True, leaf_donors: int = LEAF_DONORS) -> DataFrame:
+    """The k nearest donors of every query, for each target column it lacks.
+
+    Both tables carry an integer id and the distance columns ``cols`` (nulls
+    allowed).  A donor counts for a target it has a value of; a query wants the
+    targets that it has no value or no column of.  Returns the id and, per target, ``near_<target>``: an array of
+    (dist, donor, value), nearest first.  Queries without any donor are left out.
+    ``exact=False`` stops after the nearest few leaves, so the work per query is bounded.
     """
-    cols = list(cols)
-    payload = list(payload)
-    qcols = [query_id, *cols, pivot] if pivot not in cols else [query_id, *cols]
-    dcols = [donor_id, *cols, *[c for c in payload if c not in cols]]
-    dcols += [pivot] if pivot not in dcols else []
-    # Fresh aliases: queries and donors often come from one table, and the
-    # cogroup needs two distinct sets of attributes.
-    donors = donors.select(*[F.col(c).alias(c) for c in dcols])
-    queries = queries.select(*[F.col(c).alias(c) for c in qcols])
-    splits, n_donors = _bucketizer(donors, pivot, donors_per_bucket)
-    schema_cols = ["_qid", "_did", "_dist", *[f"_p_{c}" for c in payload]]
-    if n_donors == 0:
-        empty = queries.limit(0).select(F.col(query_id).cast("long").alias("_qid"),
-                                        F.lit(None).cast("long").alias("_did"),
-                                        F.lit(None).cast("double").alias("_dist"),
-                                        *[F.lit(None).cast("double").alias(f"_p_{c}") for c in payload])
-        return empty.withColumn("rank", F.lit(1))
-    donors_b = _assign(donors.withColumn("_pv", F.col(pivot).cast("double")), "_pv", splits, "_bucket")
-    queries_b = _assign(queries.withColumn("_pv", F.col(pivot).cast("double")), "_pv", splits, "_probe")
-    probes_b = queries_b
-    if not exact:
-        # Approximate mode also looks into the two neighbouring pivot buckets,
-        # so a query near a bucket edge still meets its nearest donors.
-        last = len(splits) - 2
-        around = F.array_distinct(F.array(F.greatest(F.col("_probe") - 1, F.lit(0)), F.col("_probe"),
-                                          F.least(F.col("_probe") + 1, F.lit(last))))
-        probes_b = queries_b.withColumn("_probe", F.explode(around))
-    round1 = _cogroup_search(probes_b, donors_b, cols, k, query_id, donor_id, payload, queries_per_task)
-    found = round1
+    cols, targets = list(cols), list(targets)
+
+    def shaped(df: DataFrame) -> DataFrame:
+        return df.select(F.col(id_col).cast("long").alias("_id"), *(F.col(c).cast("double").alias(c) for c in cols), *(
+            (F.col(t) if t in df.columns else F.lit(None)).cast("double").alias(f"_t_{t}") for t in targets))
+    asking = shaped(queries)
+    # Rows miss columns in a few ways; each way has trees of its own.
+    bits = reduce(Column.__add__, (F.when(F.col(c).isNull(), 0).otherwise(1 << i) for i, c in enumerate(cols)))
+    kinds = sorted(row[0] for row in asking.select(bits.cast("long")).distinct().collect())
+    placed, trees = _indexed(shaped(donors), kinds, cols, targets, leaf_donors)
+    schema = "_leaf long, _id long" + "".join(f", `{c}` double" for c in cols)
+    found = _visit(asking.mapInArrow(_probe(trees, cols, targets, 1 if exact else APPROXIMATE_LEAVES, False), schema), placed, cols, targets, k)
     if exact:
-        round1 = round1.persist()
-        found = round1
-        last_bucket = len(splits) - 2
-        present = sum(F.when(F.col(c).isNotNull(), 1).otherwise(0) for c in cols)
-        kth = round1.groupBy("_qid").agg(F.count(F.lit(1)).alias("_found"), F.max("_dist").alias("_kth"))
-        reach = (queries_b.withColumnRenamed(query_id, "_qid")
-                 .join(kth, "_qid", "left")
-                 .withColumn("_m", present)
-                 .withColumn("_r", F.when(F.coalesce(F.col("_found"), F.lit(0)) < k, F.lit(float("inf")))
-                             .otherwise(F.sqrt(F.col("_m") * F.col("_kth")) * (1 + 1e-9) + 1e-9)))
-        reach = reach.withColumn("_lo", F.col("_pv") - F.col("_r")).withColumn("_hi", F.col("_pv") + F.col("_r"))
-        reach = _assign(_assign(reach, "_lo", splits, "_lo_b"), "_hi", splits, "_hi_b")
-        reach = reach.withColumn("_lo_b", F.coalesce(F.col("_lo_b"), F.lit(0))) \
-            .withColumn("_hi_b", F.coalesce(F.col("_hi_b"), F.lit(last_bucket)))
-        extra = (reach.filter(F.col("_lo_b") < F.col("_hi_b"))
-                 .withColumn("_probe2", F.explode(F.sequence("_lo_b", "_hi_b")))
-                 .filter(F.col("_probe2") != F.col("_probe"))
-                 .select(F.col("_qid").alias(query_id), F.col("_probe2").alias("_probe"), *cols))
-        round2 = _cogroup_search(extra, donors_b, cols, k, query_id, donor_id, payload, queries_per_task)
-        found = round1.unionByName(round2)
-    w = Window.partitionBy("_qid").orderBy("_dist", "_did")
-    ranked = found.select(*schema_cols).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked
-
-
-def principal_pivot(df: DataFrame, cols: Sequence[str], out: str = "_pivot"):
-    """A unit vector along the first principal axis of ``cols`` and a column
-    projecting onto it; for rows without nulls, the squared projected
-    difference never exceeds the summed squared difference."""
-    cols = list(cols)
-    k = len(cols)
-    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(cols)]
-    aggs += [F.avg(F.col(cols[a]) * F.col(cols[b])).alias(f"c{a}_{b}") for a in range(k) for b in range(a, k)]
-    r = df.agg(*aggs).first()
-    mean = np.array([r[f"m{i}"] for i in range(k)], dtype=float)
-    cov = np.zeros((k, k))
-    for a in range(k):
-        for b in range(a, k):
-            cov[a, b] = cov[b, a] = r[f"c{a}_{b}"] - mean[a] * mean[b]
-    _, vecs = np.linalg.eigh(cov)
-    u = vecs[:, -1]
-    u = u / np.linalg.norm(u) * (1 - 1e-12)
-    expr = F.lit(0.0)
-    for w, c in zip(u, cols):
-        expr = expr + F.lit(float(w)) * F.col(c)
-    return expr.alias(out)
-
-
-def weighted_fill(neighbours: DataFrame, value: str, floor: float = 1e-6) -> DataFrame:
-    """Per query: sum(w * value) / sum(w) with w = 1 / max(dist, floor), added in
-    neighbour order so the result does not depend on partitioning."""
-    terms = neighbours.groupBy("_qid").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col("_dist").alias("d"), F.col(value).alias("v"))))
-        .alias("_n"))
-    def w(x):
-        return F.lit(1.0) / F.greatest(x["d"], F.lit(floor))
-
-    num = F.aggregate("_n", F.lit(0.0), lambda acc, x: acc + w(x) * x["v"])
-    den = F.aggregate("_n", F.lit(0.0), lambda acc, x: acc + w(x))
-    return terms.select("_qid", (num / den).alias("fill"))
-
-
-def vote(neighbours: DataFrame, label: str, ks: Sequence[int]) -> DataFrame:
-    """Majority label among the first k neighbours for each k; ties to the smaller label."""
-    rows = neighbours.groupBy("_qid").agg(
-        F.array_sort(F.collect_list(F.struct("rank", F.col(label).alias("y")))).alias("_n"))
-    out = [F.col("_qid")]
-    for k in ks:
-        first = F.slice("_n", 1, k)
-        labels = F.transform(first, lambda x: x["y"])
-        counts = F.transform(F.array_distinct(labels),
-                             lambda v: F.struct(F.size(F.filter(labels, lambda y: y == v)).alias("c"),
-                                                (-v).alias("neg"), v.alias("v")))
-        out.append(F.array_max(counts)["v"].alias(f"vote_{k}"))
-    return rows.select(*out)
+        found = found.persist(StorageLevel.MEMORY_AND_DISK)
+        reach = _best(found, targets, k).select(F.col("_query").alias("_id"), *(
+            F.get(f"near_{t}", F.lit(k - 1))["dist"].alias(f"_far_{t}") for t in targets))
+        limited = asking.join(reach, "_id", "left").fillna(float("inf"), [f"_far_{t}" for t in targets])
+        found = found.unionByName(_visit(limited.mapInArrow(_probe(trees, cols, targets, 1, True), schema), placed, cols, targets, k))
+    return _best(found, targets, k).withColumnRenamed("_query", id_col)
+
+
+def weighted_fill(near: Column, floor: float = 1e-6) -> Column:
+    """sum(w * value) / sum(w) with w = 1 / max(dist, floor), added in neighbour order; null without neighbours."""
+    def weight(donor: Column) -> Column:
+        return F.lit(1.0) / F.greatest(donor["dist"], F.lit(floor))
+    total = F.aggregate(near, F.lit(0.0), lambda sum_, donor: sum_ + weight(donor) * donor["value"])
+    return F.try_divide(total, F.aggregate(near, F.lit(0.0), lambda sum_, donor: sum_ + weight(donor)))
+
+
+def vote(near: Column, k: int) -> Column:
+    """The most frequent value among the first k neighbours; ties go to the smaller one."""
+    values = F.transform(F.slice(near, 1, k), lambda donor: donor["value"])
+    counts = F.transform(F.array_distinct(values), lambda v: F.struct(
+        F.size(F.filter(values, lambda other: other == v)).alias("count"), (-v).alias("order"), v.alias("value")))
+    return F.array_max(counts)["value"]

@@ -1,20 +1,21 @@
 """Neighbour jobs: filling the lap columns and voting on second place.
 
 Both use ``paddock.operators.neighbours.nearest``.  The imputer measures
-distance on twelve raw entry columns with race id as the pivot (an always
-present column whose differences dominate); the classifier measures it on
-eight standard-scaled features with their first principal axis as the pivot.
+distance on twelve raw entry columns and fills all four lap columns from one search;
+the classifier measures it on standard-scaled features.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions import round_half_even, truncate_to_long
 from paddock.operators import sampling as sampling_ops
-from paddock.operators.neighbours import nearest, principal_pivot, vote, weighted_fill
+from paddock.operators.neighbours import nearest, vote, weighted_fill
 from paddock.operators.scaling import fit_population_scaling
 from paddock.session import cut_lineage
 from paddock.plans.common import (
@@ -29,10 +30,6 @@ from paddock.plans.common import (
 )
 
 IMPUTE_K = 5
-# Donors per pivot bucket: the exact search prunes by distance bounds; the
-# approximate one searches a query's bucket and its two neighbours.
-DONORS_PER_BUCKET = 4096
-APPROX_DONORS_PER_BUCKET = 2048
 VOTE_K = 5
 K_GRID = tuple(range(1, 10))
 FOLDS = 5
@@ -40,8 +37,7 @@ FOLD_SEED = 1
 OVERSAMPLE_SEED = 0
 
 
-def knn_impute(base: DataFrame, id_col: str, cols, targets, k: int = IMPUTE_K, pivot: str = "raceId",
-               exact: bool = True) -> DataFrame:
+def knn_impute(base: DataFrame, id_col: str, cols, targets, k: int = IMPUTE_K, exact: bool = True) -> DataFrame:
     """Rows with a gap in ``targets``, each gap filled from its k nearest donors.
 
     Donors for a column are the rows where it is present (original values only).
@@ -50,20 +46,11 @@ def knn_impute(base: DataFrame, id_col: str, cols, targets, k: int = IMPUTE_K, p
     """
     base = base.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).persist(
         StorageLevel.MEMORY_AND_DISK)
-    gap = F.lit(False)
-    for t in targets:
-        gap = gap | F.col(t).isNull()
-    result = base.filter(gap).select(id_col, *targets)
-    for t in targets:
-        donors = base.filter(F.col(t).isNotNull())
-        queries = base.filter(F.col(t).isNull())
-        found = nearest(queries, donors, query_id=id_col, donor_id=id_col, cols=cols, pivot=pivot, k=k,
-                        exact=exact, payload=[t],
-                        donors_per_bucket=DONORS_PER_BUCKET if exact else APPROX_DONORS_PER_BUCKET)
-        fills = weighted_fill(found, f"_p_{t}").select(F.col("_qid").alias(id_col), F.col("fill").alias(f"_fill_{t}"))
-        result = result.join(fills, id_col, "left").withColumn(t, F.coalesce(F.col(t), F.col(f"_fill_{t}"))) \
-            .drop(f"_fill_{t}")
-    return result
+    gaps = [F.col(t).isNull() for t in targets]
+    queries = base.filter(reduce(Column.__or__, gaps))
+    near = nearest(queries, base.filter(~reduce(Column.__and__, gaps)), id_col=id_col, cols=cols, targets=targets, k=k, exact=exact)
+    return queries.select(id_col, *targets).join(near, id_col, "left").select(
+        id_col, *(F.coalesce(F.col(t), weighted_fill(F.col(f"near_{t}"))).alias(t) for t in targets))
 
 
 def _lap_fill(spark: SparkSession, data_dir: str, exact: bool) -> DataFrame:
@@ -87,8 +74,8 @@ def lap_knn_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lap_knn_impute_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same fill from approximate neighbours: each gap looks only at donors
-    in its own race-id range bucket, so work per row is bounded."""
+    """The same fill from approximate neighbours: each gap looks only at the few
+    groups of donors nearest to its entry, so work per row is bounded."""
     return _lap_fill(spark, data_dir, exact=False)
 
 
@@ -107,14 +94,11 @@ def knn_vote_predictions(train: DataFrame, test: DataFrame, id_col: str, k: int,
     and vote; returns (id, vote_<k> for each k in ``ks``)."""
     feats = list(features)
     stats = _scaling(train, feats)
-    # Stored once: the scaled rows feed the pivot fit and both search rounds,
-    # and later plans start from the stored rows instead of the scaling plan.
+    # Stored once: both rounds of the search start from these rows instead of the scaling plan.
     train_s = cut_lineage(_scaled(train, stats, feats).select(id_col, *feats, label_col))
     test_s = cut_lineage(_scaled(test, stats, feats).select(id_col, *feats))
-    pivot = principal_pivot(train_s, feats)
-    found = nearest(test_s.withColumn("_pivot", pivot), train_s.withColumn("_pivot", pivot),
-                    query_id=id_col, donor_id=id_col, cols=feats, pivot="_pivot", k=k, payload=[label_col])
-    return vote(found, f"_p_{label_col}", ks or [k]).withColumnRenamed("_qid", id_col)
+    near = nearest(test_s, train_s, id_col=id_col, cols=feats, targets=[label_col], k=k)
+    return near.select(id_col, *(vote(F.col(f"near_{label_col}"), n).alias(f"vote_{n}") for n in ks or [k]))
 
 
 def cv_vote_accuracy(folded: DataFrame, id_col: str, ks=K_GRID, features=EXPLANATORY_FEATURES,

@@ -27,23 +27,41 @@ def _brute_nearest(q: pd.DataFrame, d: pd.DataFrame, cols, k):
     return out
 
 
-@pytest.mark.parametrize("exact", [True])
-def test_nearest_matches_brute_force(spark, exact):
+def test_nearest_matches_brute_force(spark):
     rng = np.random.default_rng(7)
-    n = 300
+    n = 400
     data = pd.DataFrame({"id": np.arange(n), "a": rng.integers(0, 20, n).astype(float),
                          "b": rng.normal(0, 3, n).round(1), "c": rng.integers(0, 3, n).astype(float)})
-    # Odd rows: missing cells and exact duplicates of other rows, so ties occur.
-    data.loc[rng.choice(n, 40, replace=False), "b"] = np.nan
-    data.loc[rng.choice(n, 20, replace=False), "c"] = np.nan
-    data.loc[250:259, ["a", "b", "c"]] = data.loc[0:9, ["a", "b", "c"]].values
-    queries, donors = data.iloc[:60], data.iloc[60:]
-    cols = ["a", "b", "c"]
-    got = nearest(spark.createDataFrame(queries), spark.createDataFrame(donors), query_id="id", donor_id="id",
-                  cols=cols, pivot="a", k=5, exact=exact, donors_per_bucket=16, queries_per_task=8)
-    rows = got.select("_qid", "_did", "rank").toPandas().sort_values(["_qid", "rank"])
-    found = {int(q): list(g["_did"].astype(int)) for q, g in rows.groupby("_qid")}
-    assert found == _brute_nearest(queries, donors, cols, 5)
+    # Odd rows: missing cells, one without any value, and exact duplicates of other rows, so ties occur.
+    data.loc[rng.choice(n, 60, replace=False), "b"] = np.nan
+    data.loc[rng.choice(n, 40, replace=False), "c"] = np.nan
+    data.loc[250:299, ["a", "b", "c"]] = data.loc[0:49, ["a", "b", "c"]].values
+    data.loc[5, ["a", "b", "c"]] = np.nan
+    queries, cols = data[data["b"].isna() | data["c"].isna()], ["a", "b", "c"]
+    table = spark.createDataFrame(data.astype(object).where(data.notna(), None), "id long, a double, b double, c double")
+    got = nearest(table.where("b is null or c is null"), table, id_col="id", cols=cols, targets=["b", "c"], k=5, leaf_donors=16).collect()
+    found = {t: {r["id"]: [d["donor"] for d in r[f"near_{t}"]] for r in got} for t in "bc"}
+    for t in "bc":
+        wanting, donors = queries[queries[t].isna()], data[data[t].notna()]
+        want = {q: near for q, near in _brute_nearest(wanting, donors, cols, 5).items() if near}
+        assert {q: found[t][q] for q in want} == want
+
+
+@pytest.mark.parametrize("k", [3])
+def test_larger_tables_visit_a_smaller_share_of_donors(k):
+    from paddock.operators import neighbours
+
+    rng, shares = np.random.default_rng(1), []
+    for n in (2_000, 32_000):
+        points = rng.normal(size=(n, 3))
+        leaf = neighbours._cut(points, 50, 3).leaves(points)
+        names = np.unique(leaf)
+        boxes = neighbours._Boxes(names, np.array([points[leaf == m].min(axis=0) for m in names]),
+                                  np.array([points[leaf == m].max(axis=0) for m in names]), np.ones((len(names), 1), bool))
+        asked = rng.normal(size=(50, 3))
+        kth = np.sort(((asked[:, None] - points) ** 2).mean(axis=2), axis=1)[:, k - 1]
+        shares.append((boxes.bounds(asked)[0] <= kth[:, None]).mean())
+    assert shares[1] < shares[0] / 4
 
 
 def test_forward_fill_matches_pandas(spark):
