@@ -148,8 +148,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     return Model(np.stack([weights * np.append(ratios[:CELLS], 1.0), ratios ** 2]), slope, offset)
 
 
-def score_rows(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``score``: the probability of label 1."""
+def score_rows(docs: DataFrame, model: Model, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with a column ``score_col``: the probability of label 1.  It replaces a column of that name."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,10 +161,10 @@ def score_rows(docs: DataFrame, model: Model, text_col: str = "text") -> DataFra
                 margins = np.array([weights[row].sum() / np.sqrt(squares[row].sum() + DAMPING)
                                     for row in _features(texts)]) + weights[-1]
                 values = 1 / (1 + np.exp(-np.clip(fitted.slope * margins + fitted.offset, -30, 30)))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "score"])
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, score_col])
 
-    columns = [column for column in docs.columns if column != "score"]
-    schema = docs.select(columns).schema.add("score", "double")
+    columns = [column for column in docs.columns if column != score_col]
+    schema = docs.select(columns).schema.add(score_col, "double")
     return docs.select(columns).mapInArrow(run, schema)
 
 
