@@ -18,8 +18,9 @@ from paddock.llm.tables import discard, shuffled, stored
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the quality classifier takes for good ones."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    scores = quality_classifier.score_rows(docs, quality_classifier.fit(docs, labels, "quality"))
-    return scores.where(F.col("score") >= QUALITY_CUT).select(docs.columns)
+    score = max(docs.columns, key=len) + "_score"  # longer than any name, so it replaces no column
+    scores = quality_classifier.score_rows(docs, quality_classifier.fit(docs, labels, "quality"), score_col=score)
+    return scores.where(F.col(score) >= QUALITY_CUT).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -76,9 +76,19 @@ def _step_aggregates(rows: DataFrame, beta, cols, y: str):
     return grad, info, float(r["ll"])
 
 
+def _no_fit(names: list[str], n: int, y_mean: float) -> LogitFit:
+    """What is known when the likelihood has no finite maximum."""
+    k, nan = len(names), float("nan")
+    return LogitFit(names, np.full(k, nan), np.full((k, k), nan), n, y_mean, nan, nan, 0, False, 0, nan, np.full(k, nan))
+
+
 def fit_logit(df: DataFrame, features, y: str, intercept: bool = False, max_iter: int = 100,
               tol: float = 1e-8) -> LogitFit:
-    """Maximum-likelihood logit of ``y`` (0/1) on ``features`` over all rows of ``df``."""
+    """Maximum-likelihood logit of ``y`` (0/1) on ``features`` over all rows of ``df``.
+
+    Without rows, or without a finite maximum, as with one class only, the result is
+    not ``converged`` and its estimates mean nothing.
+    """
     names = list(features) + (["intercept"] if intercept else [])
     rows = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(y).cast("double").alias(y))
     if intercept:
@@ -87,7 +97,7 @@ def fit_logit(df: DataFrame, features, y: str, intercept: bool = False, max_iter
                      *[F.sqrt(F.avg(F.col(c) * F.col(c))).alias(f"r{j}") for j, c in enumerate(names)]).first()
     n = int(stats["n"])
     if n == 0:
-        raise ValueError("no rows to fit")
+        return _no_fit(names, n, float("nan"))
     rms = np.array([stats[f"r{j}"] or 1.0 for j in range(len(names))], dtype=float)
     rms[rms == 0] = 1.0
     scaled_cols = [f"_z{j}" for j in range(len(names))]
@@ -109,7 +119,10 @@ def fit_logit(df: DataFrame, features, y: str, intercept: bool = False, max_iter
         for it in range(1, max_iter + 1):
             # A rank-deficient design (a constant feature beside the intercept)
             # has no unique maximum; take minimum-norm steps instead.
-            delta = np.linalg.solve(info, grad) if full_rank else np.linalg.lstsq(info, grad, rcond=None)[0]
+            try:
+                delta = np.linalg.solve(info, grad) if full_rank else np.linalg.lstsq(info, grad, rcond=None)[0]
+            except np.linalg.LinAlgError:  # all probabilities have reached 0 or 1
+                return _no_fit(names, n, float(stats["ym"]))
             beta = beta + delta
             grad, info, ll = _step_aggregates(scaled, beta, scaled_cols, y)
             if not np.all(np.isfinite(beta)):
@@ -125,6 +138,8 @@ def fit_logit(df: DataFrame, features, y: str, intercept: bool = False, max_iter
                              ).first()
     finally:
         scaled.unpersist()
+    if not converged:
+        return _no_fit(names, n, float(stats["ym"]))
     cov_scaled = np.linalg.inv(info) if full_rank else np.linalg.pinv(info)
     coef = beta / rms
     cov = cov_scaled / np.outer(rms, rms)
@@ -143,43 +158,16 @@ def normal_two_sided_p(z: float) -> float:
 def chi2_upper_tail(x: float, dof: int) -> float:
     """P(X > x) for a chi-square variable with ``dof`` degrees of freedom.
 
-    The regularised upper incomplete gamma Q(dof/2, x/2), by its series below
-    a + 1 and by Lentz's continued fraction above (Numerical Recipes, 6.2).
+    For whole numbers of degrees this is a finite sum: Poisson terms for even ones,
+    and for odd ones the normal tail with terms at half steps.
     """
     if dof <= 0:
         return float("nan")
     if x <= 0:
         return 1.0
-    a, t = dof / 2.0, x / 2.0
-    gln = math.lgamma(a)
-    if t < a + 1.0:
-        term = total = 1.0 / a
-        ap = a
-        for _ in range(10_000):
-            ap += 1.0
-            term *= t / ap
-            total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
-        return max(0.0, 1.0 - total * math.exp(-t + a * math.log(t) - gln))
-    tiny = 1e-300
-    b = t + 1.0 - a
-    c = 1.0 / tiny
-    d = 1.0 / b
-    h = d
-    for i in range(1, 10_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = tiny if abs(d) < tiny else d
-        c = b + an / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-16:
-            break
-    return math.exp(-t + a * math.log(t) - gln) * h
+    half, odd = x / 2, dof % 2
+    powers = [k + odd / 2 for k in range(dof // 2)]
+    return odd * math.erfc(math.sqrt(half)) + sum(math.exp(p * math.log(half) - half - math.lgamma(p + 1)) for p in powers)
 
 
 def inference_rows(fit: LogitFit, with_interval: bool = True) -> list[tuple]:

@@ -113,9 +113,8 @@ def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     6. missing stop count and stop time set to the driver's mean, the rest
        carried down in entry order (rows before the first known value take that
        value), then rounded to one and three decimals;
-    7. a missing age set to the mean age of the race year, rounded;
-    8. entries of a race that the races table lacks left out (``ingest`` puts them
-       in quarantine);
+    7. a missing age set to the mean age of the race year, or of all years, rounded;
+    8. entries of a race that the races table lacks left out;
     9. finishing place replaced by the label ``position``: 2 for second, else 0.
     """
     src = sources(spark, data_dir)
@@ -136,7 +135,9 @@ def complete_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stops = forward_fill(stops, ["resultId"], ["stop_count", "avg_stop_time"])
     stops = fill_leading(stops, "resultId", ["stop_count", "avg_stop_time"])
     stops = stops.filter(F.col("year").isNotNull())
-    stops = group_mean_fill(stops, ["year"], ["age"]).withColumn("age", round_half_even("age", 0).cast("long"))
+    stops = group_mean_fill(stops, ["year"], ["age"])
+    overall = stops.agg(F.avg("age")).first()[0]
+    stops = constant_fill(stops, ["age"], overall).withColumn("age", round_half_even("age", 0).cast("long"))
     out = stops.withColumns({
         "stop_count": round_half_even("stop_count", 1),
         "avg_stop_time": round_half_even("avg_stop_time", 3),
@@ -158,9 +159,14 @@ def fill_leading(df: DataFrame, order_col: str, cols) -> DataFrame:
 def build_feature_table(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
     """Write the complete feature table as Parquet at ``path`` (replacing it) and read it back.
 
-    Reading the written table back cuts the long preparation lineage, so the
-    modelling jobs and a lost executor start from the stored table.
+    Entries of unknown races go to ``<path>_quarantine`` with the reason.  Reading
+    the written table back cuts the long preparation lineage, so the modelling jobs
+    and a lost executor start from the stored table.
     """
+    src = sources(spark, data_dir)
+    known = src.races.where("year is not null").select("raceId")
+    base_entries(src).join(known, "raceId", "left_anti").withColumn("reason", F.lit("unknown_race")) \
+        .write.mode("overwrite").parquet(f"{path}_quarantine")
     complete_feature_table(spark, data_dir).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

@@ -28,6 +28,7 @@ from paddock.plans.common import (
 from paddock.sources.tables import SCHEMAS, SOURCE_KEYS, SOURCE_NAMES, read_source
 
 SECOND, WIN = 2, 1
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def status_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def nationality_second_place_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-place rate per driver nationality, trimmed and compared without case."""
     src = sources(spark, data_dir)
-    drivers = (src.drivers.select("driverId", F.lower(F.trim("nationality")).alias("nationality"))
+    drivers = (src.drivers.select("driverId", F.lower(F.btrim("nationality", F.lit(WHITE_SPACE))).alias("nationality"))
                .filter(F.col("nationality").isNotNull()))
     per_driver = (entries(src).groupBy("driverId")
                   .agg(F.count(F.lit(1)).alias("entries"),

@@ -8,9 +8,9 @@ the next snapshot.  Because "largest version wins" is associative, commutative
 and idempotent, merging the same rows again, or batches in any order, gives the
 same content.
 
-A merge that is given a snapshot number (a streaming batch id) always reads the
-newest snapshot *below* that number and writes exactly that number, so a
-replayed batch rewrites the same snapshot from the same input.
+Snapshots are numbered by the table itself, so several streams, or one that starts
+anew, can feed it.  A streaming batch that is replayed after a failure merges its rows
+once more, which changes nothing.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paddock.operators.relational import latest_per_key
 
@@ -55,19 +56,23 @@ class KeyedTable:
     def _path(self, n: int) -> str:
         return f"{self.root}/snapshot={n}"
 
-    def _latest_below(self, limit: int | None) -> int | None:
-        numbers = [n for n in complete_snapshots(self.spark, self.root) if limit is None or n < limit]
+    def _latest(self) -> int | None:
+        numbers = complete_snapshots(self.spark, self.root)
         return numbers[-1] if numbers else None
 
     def current(self) -> DataFrame | None:
-        n = self._latest_below(None)
+        n = self._latest()
         return None if n is None else self.spark.read.parquet(self._path(n))
 
-    def merge(self, rows: DataFrame, snapshot: int | None = None) -> int:
-        """Merge ``rows`` and write the next snapshot; returns its number."""
-        previous = self._latest_below(snapshot)
-        if snapshot is None:
-            snapshot = 0 if previous is None else previous + 1
+    def merge(self, rows: DataFrame) -> int:
+        """Merge ``rows`` and write the next snapshot; returns its number.
+
+        Rows without a version column are newer than all stored ones.
+        """
+        previous = self._latest()
+        snapshot = 0 if previous is None else previous + 1
+        if self.version_col not in rows.columns:
+            rows = rows.withColumn(self.version_col, F.lit(snapshot).cast("long"))
         combined = rows
         if previous is not None:
             stored = self.spark.read.parquet(self._path(previous))

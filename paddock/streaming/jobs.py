@@ -18,8 +18,8 @@ would; otherwise it keeps running) and returns the running query.
 
 Duplicate rows are dropped by streaming deduplication, whose state lives in the
 checkpoint; the session's RocksDB state store keeps large key sets on disk.
-Writes done in ``foreachBatch`` go to a folder named by the batch id and replace
-it, so a batch replayed after a failure rewrites the same output.
+Writes done in ``foreachBatch`` can be repeated: they merge into a keyed table, or
+replace the folder named by the batch id, so a batch replayed after a failure changes nothing.
 """
 
 from __future__ import annotations
@@ -87,7 +87,7 @@ def stop_totals_stream(arrivals: DataFrame) -> DataFrame:
 
 
 def stop_summary_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["raceId", "driverId"], "_batch")
+    return KeyedTable(spark, root, ["raceId", "driverId"], "_version")
 
 
 def stop_summary_stream(spark: SparkSession, folder: str, root: str, checkpoint: str,
@@ -102,9 +102,8 @@ def stop_summary_stream(spark: SparkSession, folder: str, root: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("raceId", "driverId", F.col("stops").cast("long"), F.col("total_ms").cast("long"),
-                            F.expr("total_ms div stops").cast("long").alias("avg_stop_time"),
-                            F.lit(batch_id).cast("long").alias("_batch"))
-        table.merge(rows, snapshot=batch_id)
+                            F.expr("total_ms div stops").cast("long").alias("avg_stop_time"))
+        table.merge(rows)
 
     query = (stop_totals_stream(read_arrivals(spark, "pit_stops", folder)).writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint).foreachBatch(merge))
@@ -122,7 +121,7 @@ def standings_stream(spark: SparkSession, folder: str, root: str, checkpoint: st
     table = KeyedTable(spark, root, ["raceId", "constructorId"], "constructorStandingsId")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch.select(*STANDINGS_COLUMNS), snapshot=batch_id)
+        table.merge(batch.select(*STANDINGS_COLUMNS))
 
     query = (read_arrivals(spark, "constructor_standings", folder).writeStream
              .option("checkpointLocation", checkpoint).foreachBatch(merge))

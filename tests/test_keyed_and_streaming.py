@@ -38,6 +38,15 @@ def test_keyed_merge_is_idempotent_and_order_free(spark, scratch):
     assert results[0] == [(10, 1, 5, 9.0, 2), (10, 2, 2, 3.0, 0), (11, 1, 3, 1.0, 0)]
 
 
+def test_a_stream_with_a_new_checkpoint_keeps_the_table(spark, scratch):
+    run = os.path.join(scratch, "standings_again", uuid.uuid4().hex)
+    for folder, rows in (("a", [(1, 1, 1, 4.0, 1, "1", 1)]), ("b", [(2, 1, 2, 1.0, 2, "2", 0)])):
+        _deliver(spark, rows, "constructor_standings", f"{run}/{folder}")
+        jobs.standings_stream(spark, f"{run}/{folder}", f"{run}/table", f"{run}/ckpt-{folder}").awaitTermination()
+    table = KeyedTable(spark, f"{run}/table", ["raceId", "constructorId"], "constructorStandingsId")
+    assert _rows(table.current(), ["constructorId", "wins"]) == [(1, 1), (2, 0)]
+
+
 def _deliver(spark, rows, schema_name, folder):
     spark.createDataFrame(rows, SCHEMAS[schema_name]).coalesce(1).write.mode("append").parquet(folder)
 

@@ -18,8 +18,13 @@ def table(spark, sf0001):
 def test_feature_table_is_complete(spark, sf0001, table):
     assert list(table.columns) == list(preparation.FEATURE_COLUMNS)
     base = spark.read.parquet(f"{sf0001}/race_results.parquet").dropDuplicates(["resultId"])
-    numbered = base.filter(F.col("number").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")).count()
-    assert table.count() == numbered
+    numbered = base.filter(F.col("number").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"))
+    races = spark.read.parquet(f"{sf0001}/races.parquet").select("raceId")
+    assert table.count() == numbered.join(races, "raceId", "left_semi").count()
+    path = preparation.published_feature_table_path(spark, sf0001)
+    apart = spark.read.parquet(f"{path}_quarantine")
+    assert apart.count() == numbered.join(races, "raceId", "left_anti").count() > 0
+    assert {r["reason"] for r in apart.select("reason").distinct().collect()} == {"unknown_race"}
     filled = ["milliseconds", "fastestLap", "rank", "fastestLapSpeed", "stop_count", "avg_stop_time",
               "constructor_wins", "nationality"]
     nulls = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in filled]).first()
