@@ -2,11 +2,13 @@
 
 Paragraphs give points for their length and commas to the elements around them,
 less to farther ones, and links take points away.  The element with the most
-points holds the article, or a part of it: the article or main element around it
-stays as a whole, but for blocks of links.  Neighbours stay when they score well themselves.
-Elements that are page furniture by their tag or role never take part.  Those named
+points holds the article, or a part of it: the article or main element around it, or
+else the element that holds its sections and title, stays as a whole, but for blocks of
+links.  Neighbours stay when they score well themselves.
+Elements that are page furniture by their tag or role never take part.  Forms and elements named
 like furniture in their class or id take no part either, unless one of them holds
-most of the page's text, as a wrapper with the class "has-sidebar" does.
+most of the page's text, as a wrapper with the class "has-sidebar" does.  Readers'
+comments never outweigh an article.
 
 Defined results for unusual rows: a missing or empty page, and one without text
 outside its furniture, gives an empty text.  Unclosed, misnested and cut-off
@@ -29,7 +31,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
                    "small span strike strong sub sup time tt u var wbr".split())
 # Elements that never hold article text.
-FURNITURE_TAGS = frozenset("aside button canvas datalist dialog fieldset footer form head iframe input menu nav noscript "
+FURNITURE_TAGS = frozenset("aside button canvas datalist dialog fieldset footer head iframe input menu nav noscript "
                            "object option script select style svg template textarea title".split())
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation "
                             "search toolbar".split())
@@ -39,6 +41,9 @@ FURNITURE_NAMES = frozenset(
     "commentlist consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar navigation newsletter "
     "notice notification pager pagination popup promo promotion related replies reply respond share sharing sidebar "
     "signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+COMMENT_NAMES = frozenset("comment comments commentlist disqus replies reply respond".split())
+# Next to these words a "header" is that of an article.
+ARTICLE_NAMES = frozenset("article block content entry page post section story title".split())
 # A start tag of these ends an open paragraph.
 _ENDS_P = frozenset("address article aside blockquote center details dir div dl fieldset figcaption figure footer form "
                     "h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul".split())
@@ -46,11 +51,13 @@ _ENDS_SAME = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr"
               "th": ("td", "th"), "option": ("option",)}
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A comment; a tag with its attributes, whose quoted values may hold ">"; or what is left of a broken tag.
-_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[A-Za-z/!?][^>]*+(?:>|\Z)""",
-                     re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+# A quote opens a value only right after "=".
+_MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+'|[^\s"'>][^\s>]*+)?+|[^>=]++)*+)>"""
+                     r"""|<[A-Za-z/!?][^>]*+(?:>|\Z)""", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>][^\s>]*+)))?""")
 # Elements whose content is not markup.
 _RAW = {tag: re.compile(rf"</{tag}(?=[\s/>])", re.IGNORECASE) for tag in ("script", "style", "textarea", "title")}
+NAMED, COMMENT = 1, 2
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SIBLING_SHARE = 0.2
 # A single block as long as this can be a whole article.
@@ -63,6 +70,7 @@ class _Tree:
     def __init__(self):
         self.parent, self.tag, self.furniture = [-1], [""], [False]
         self.named = [0]  # the nearest element around, or the element itself, with a name of furniture
+        self.comments = [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self._text: list[str] = []
@@ -131,31 +139,38 @@ class _Tree:
         by_kind, by_name = self._is_furniture(tag, attributes)
         self.furniture.append(self.furniture[holder] or by_kind or by_name and tag in INLINE)
         self.named.append(len(self.tag) - 1 if by_name else self.named[holder])
+        self.comments.append(self.comments[holder] or by_name == COMMENT)
         self.open.append(len(self.tag) - 1)
         self._links += tag == "a"
 
-    def _is_furniture(self, tag: str, attributes: str) -> tuple[bool, bool]:
-        """Whether an element is furniture by its tag, role or state, and whether its names say so."""
+    def _is_furniture(self, tag: str, attributes: str) -> tuple[bool, int]:
+        """Whether an element is furniture by its tag, role or state, and what its names say: 0, ``NAMED`` or ``COMMENT``."""
         if tag in FURNITURE_TAGS:
-            return True, False
+            return True, 0
         if tag == "header":  # the heading of an article belongs to it
-            return not any(self.tag[n] in ("article", "main") for n in self.open), False
+            return not any(self.tag[n] in ("article", "main") for n in self.open), 0
+        if tag == "form" and not attributes:
+            return False, NAMED
         if not attributes or tag in INLINE and "hidden" not in attributes or tag in ("html", "body", "main"):
-            return False, False
-        by_name = False
+            return False, 0
+        by_name = NAMED if tag == "form" else 0
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), unescape("".join(values))
             if name == "hidden" or name == "role" and value.lower() in FURNITURE_ROLES:
-                return True, False
-            if name in ("class", "id") and not FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME.findall(value))):
-                by_name = True
+                return True, 0
+            if name in ("class", "id"):
+                found = set(map(str.lower, _NAME.findall(value)))
+                found -= set() if found.isdisjoint(ARTICLE_NAMES) else {"header"}
+                if not found.isdisjoint(FURNITURE_NAMES):
+                    by_name = max(by_name, NAMED if found.isdisjoint(COMMENT_NAMES) else COMMENT)
         return False, by_name
 
     def drop_named(self) -> None:
         """Drop the blocks in elements named like furniture, but not in those around most of the text.
 
-        Text counts for the nearest such element only: many comments, each with a name
-        of its own, never outweigh an article.  Text in an article or main element counts twice.
+        Text counts for the nearest such element only.  Text in an article or main
+        element counts twice.  An element named after comments is spared only if it holds a
+        title, or if there is no paragraph elsewhere.
         """
         if not any(self.named[holder] for holder, _, _ in self.blocks):
             return
@@ -164,8 +179,12 @@ class _Tree:
             inside.append(inside[parent] or tag in ("article", "main"))
         points: dict[int, float] = {0: 0.0}
         blocks: dict[int, int] = {}
+        titled = {self.named[holder] for holder, _, _ in self.blocks if self.tag[holder] == "h1"}
+        written = any(self.tag[holder] == "p" and not self.comments[holder] for holder, _, _ in self.blocks)
         for holder, text, linked in self.blocks:
             name = self.named[holder]
+            if self.comments[name] and written and name not in titled:
+                continue
             free = 1 - min(linked, len(text)) / len(text)
             points[name] = points.get(name, 0) + _worth(text) * free * (1 + inside[holder])
             blocks[name] = blocks.get(name, 0) + (2 if inside[holder] or len(text) >= LONG_BLOCK else 1)
@@ -216,12 +235,35 @@ def _scores(tree: _Tree) -> dict[int, float]:
 
 
 def _whole(tree: _Tree, best: int) -> int:
-    """The outermost article element around ``best``, else the main element, else ``best`` itself."""
+    """The outermost article element around ``best``, else the main element, else what holds its sections and title."""
     found, node = best, best
     while node > 0:
         if tree.tag[node] == "article" or tree.tag[node] == "main" and tree.tag[found] != "article":
             found = node
         node = tree.parent[node]
+    return found if tree.tag[found] in ("article", "main") else _with_sections(tree, best)
+
+
+def _with_sections(tree: _Tree, best: int) -> int:
+    """The element around ``best`` that holds its sections; one further out only if it adds the title."""
+    around: dict[int, list[tuple[int, str, int]]] = {}  # what each element around the best one adds
+    path = [best]
+    while tree.parent[path[-1]] > 0 and (tree.tag[tree.parent[path[-1]]] not in ("body", "html") or tree.tag[best] == "section"):
+        path.append(tree.parent[path[-1]])
+    for block in tree.blocks:
+        node = block[0]
+        while node > 0 and node not in path:
+            node = tree.parent[node]
+        around.setdefault(node, []).append(block)
+    found, grown = best, False
+    for node in path[1:]:
+        added = around.get(node)
+        if added:
+            size = sum(len(text) for _, text, _ in added)
+            titled = any(tree.tag[holder] == "h1" for holder, _, _ in added)
+            if sum(linked for _, _, linked in added) * 2 > size or grown and not titled:
+                break
+            found, grown = node, True
     return found
 
 
@@ -244,7 +286,7 @@ def extract(html: str) -> str:
         node = holder
         while node > 0 and node not in kept and tree.parent[node] != around:
             node = tree.parent[node]
-        beside = node == holder and tree.parent[holder] == around
+        beside = node == holder and tree.parent[holder] == around and tree.tag[holder] != "div"
         # Beside the best element, blocks of links lead elsewhere; a linked heading is still a heading.
         if node in kept and (node != whole or whole == best or tree.tag[holder] in HEADINGS) or (
                 beside or node == whole) and linked * 2 < len(text):

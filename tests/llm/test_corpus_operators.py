@@ -234,6 +234,22 @@ def test_main_text_keeps_every_part_of_an_article():
     assert main_text.extract(f"<main><header><h1>Title</h1></header><article><p>{long}</article></main>") == f"Title\n{long}"
 
 
+def test_main_text_on_common_layouts():
+    # Pages made up for the test.
+    long = "<p>" + "Many words, one after another, and on. " * 20 + "</p>"
+    line = ("Many words, one after another, and on. " * 20).strip()
+    within_form = f"<form action=/x><div><h1>Title</h1><p>Short</p>{long}</div><input name=a></form><form><label>Search</label></form>"
+    sections = f"<body><div id=wrap><div>Slogan</div><div id=text><div><h1>Title</h1></div><section><p>Short</p></section><section>{long}{long}</section></div></div>"
+    apart = f'<div class=post><div class="entry-header"><h1>Title</h1></div><div class=entry-content><p>Short</p>{long}</div></div>'
+    assert main_text.extract(within_form) == f"Title\nShort\n{line}"
+    assert main_text.extract(sections) == f"Title\nShort\n{line}\n{line}"
+    assert main_text.extract(apart) == f"Title\nShort\n{line}"
+    assert main_text.extract(f"<article>{apart}</article>") == f"Title\nShort\n{line}"
+    assert main_text.extract("<p title=don't>First</p><p>It's second</p>") == "First\nIt's second"
+    comments = "<section id=comments>" + "<article><p>Nice, nice, very nice, and long, indeed</p></article>" * 9 + "</section>"
+    assert main_text.extract(f"<article><h1>Title</h1><p>Short one.</p></article>{comments}") == "Title\nShort one."
+
+
 def test_archives_convert_and_read_back(spark, tmp_path):
     # Captures made up for the test, one in each version of the format.
     def arc(version, line):
