@@ -83,17 +83,18 @@ def _scaled(rows: DataFrame, stats, feats) -> DataFrame:
     return rows.withColumns({f: (F.col(f) - F.lit(stats[f][0])) / F.lit(stats[f][1]) for f in feats})
 
 
-def _scaling(rows: DataFrame, feats) -> dict:
+def scaling_of(rows: DataFrame, feats) -> dict:
     return {r["feature"]: (r["mean"], r["scale"])
             for r in fit_population_scaling(rows, list(feats)).collect()}
 
 
 def knn_vote_predictions(train: DataFrame, test: DataFrame, id_col: str, k: int, ks=None,
-                         features=EXPLANATORY_FEATURES, label_col: str = "label") -> DataFrame:
+                         features=EXPLANATORY_FEATURES, label_col: str = "label", stats: dict | None = None) -> DataFrame:
     """Scale by the training rows, find each test row's k nearest training rows
-    and vote; returns (id, vote_<k> for each k in ``ks``)."""
+    and vote; returns (id, vote_<k> for each k in ``ks``).  ``stats``, (mean, scale) per feature, replaces
+    a scaling fitted on ``train``."""
     feats = list(features)
-    stats = _scaling(train, feats)
+    stats = stats or scaling_of(train, feats)
     # Stored once: both rounds of the search start from these rows instead of the scaling plan.
     train_s = cut_lineage(_scaled(train, stats, feats).select(id_col, *feats, label_col))
     test_s = cut_lineage(_scaled(test, stats, feats).select(id_col, *feats))
@@ -132,6 +133,21 @@ def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("resultId", "actual", F.col(f"vote_{VOTE_K}").cast("int").alias("predict"))
 
 
+def neighbour_vote_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For k from 1 to 9, the 2011-2017 entries whose vote was tied, so that the smaller label won."""
+    src = sources(spark, data_dir)
+    train, test = explanatory_rows(src, TRAIN_YEARS), explanatory_rows(src, TEST_YEARS)
+    stats, feats = scaling_of(train, EXPLANATORY_FEATURES), list(EXPLANATORY_FEATURES)
+    near = nearest(_scaled(test, stats, feats).select("resultId", *feats), _scaled(train, stats, feats).select("resultId", *feats, "label"),
+                   id_col="resultId", cols=feats, targets=["label"], k=max(K_GRID))
+
+    def has_winner(k: int) -> Column:
+        votes = F.transform(F.slice("near_label", 1, k), lambda donor: donor["value"])
+        return F.count_if(2 * F.size(F.filter(votes, lambda v: v == 0)) != F.size(votes)).alias(f"k{k}")
+    rows, decided = test.count(), near.agg(*map(has_winner, K_GRID)).first()
+    return spark.createDataFrame([(k, rows, rows - decided[f"k{k}"]) for k in K_GRID], "k int, test_rows bigint, tied bigint")
+
+
 def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy of k = 1..9 on oversampled, scaled training rows."""
     src = sources(spark, data_dir)

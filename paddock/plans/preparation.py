@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paddock.functions import round_half_even, second_place_label, truncate_to_long
+from paddock.operators.grouped import grouped_transform
 from paddock.operators.imputation import constant_fill, forward_fill, group_mean_fill
 from paddock.operators.relational import category_codes, column_profile
 from paddock.plans.common import KNN_COLUMNS, KNN_TARGETS, base_entries, race_entry_wide as _wide, sources, \
@@ -65,6 +66,41 @@ def stop_forward_fill(spark: SparkSession, data_dir: str) -> DataFrame:
                           round_half_even("avg_stop_time", 3).alias("avg_stop_time"))
 
 
+def feature_table_stop_fill_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per season and stop column, where the entries' values come from, as shares of all entries.
+
+    An entry has its own stop rows, else its driver's mean, else the value carried down from
+    an earlier entry, else the first value that follows.
+    """
+    cols = ["stop_count", "avg_stop_time"]
+    rows = _entry_stops(spark, data_dir)
+    filled = driver_mean_fill(spark, data_dir)
+    firsts = filled.agg(*(F.min(F.when(F.col(c).isNotNull(), F.col("resultId"))).alias(c) for c in cols)).first()
+    own = rows.select("resultId", "raceId", *(F.col(c).isNotNull().alias(f"_own_{c}") for c in cols))
+
+    def source(c: str):
+        return F.when(F.col(f"_own_{c}"), "stop_rows").when(F.col(c).isNotNull(), "driver_mean").when(
+            F.col("resultId") > F.lit(firsts[c]), "carried").otherwise("leading_fill")
+    sourced = own.join(filled, "resultId").join(sources(spark, data_dir).races.select("raceId", "year"), "raceId").select(
+        "year", *(source(c).alias(c) for c in cols)).unpivot(["year"], cols, "column_name", "source")
+    return sourced.groupBy("year", "column_name").agg(F.count("*").alias("entries"), *(
+        (F.count_if(F.col("source") == name) / F.count("*")).alias(name) for name in ("stop_rows", "driver_mean", "carried", "leading_fill")))
+
+
+def _relative(values):
+    """Standard scores within a group; 0 where all values are equal."""
+    spread = values.std(ddof=0)
+    return (values - values.mean()) / spread if values.max() > values.min() and spread > 0 else values * 0.0
+
+
+def race_relative_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Race time and lap speed of each entry against the others of its race, comparable between circuits."""
+    rows = typed_entries(sources(spark, data_dir)).select(
+        "resultId", "raceId", F.col("milliseconds").alias("relative_time"), F.col("fastestLapSpeed").alias("relative_speed"))
+    scored = grouped_transform(rows, ["raceId"], "resultId", ["relative_time", "relative_speed"], _relative)
+    return scored.withColumns({c: F.nanvl(c, F.lit(None).cast("double")) for c in ("relative_time", "relative_speed")})
+
+
 EXPORT_SCHEMA = T.StructType([
     T.StructField("row_id", T.LongType()), T.StructField("raceId", T.LongType()),
     T.StructField("driverId", T.LongType()), T.StructField("positionOrder", T.LongType()),

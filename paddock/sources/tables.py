@@ -46,6 +46,9 @@ DRIVERS = _schema(
 
 FINISH_STATUS = _schema(("statusId", L), ("status", S))
 
+# Pit stops as the feed delivered them; later deliveries have larger ids.
+STOP_DELIVERIES = T.StructType([T.StructField("feedRowId", L, True), T.StructField("deliveryId", L, True), *PIT_STOPS.fields])
+
 SCHEMAS: dict[str, T.StructType] = {
     "race_results": RACE_RESULTS,
     "pit_stops": PIT_STOPS,
@@ -56,6 +59,7 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 SOURCE_NAMES = tuple(SCHEMAS)
+SCHEMAS["stop_deliveries"] = STOP_DELIVERIES
 
 # The key of each source; rows repeating a key with other values are conflicts.
 SOURCE_KEYS: dict[str, tuple[str, ...]] = {

@@ -10,6 +10,8 @@ would; otherwise it keeps running) and returns the running query.
   Parquet table through the exactly-once file sink.
 * ``stop_summary_stream``: a running per (race, driver) stop count, total and
   mean over distinct stop rows, kept in a keyed table.
+* ``stop_deliveries_stream``: the earliest delivery of every pit stop, from which
+  ``late_stop_report`` counts the stops that came after their race had been summarised.
 * ``standings_stream``: every batch of team standings merged into a keyed table,
   latest correction winning.
 * ``enrich_entries_stream``: entries joined with the race year and driver
@@ -115,6 +117,38 @@ def current_stop_summary(spark: SparkSession, root: str) -> DataFrame | None:
     return None if current is None else current.select(*STOP_COLUMNS)
 
 
+def stop_deliveries_stream(spark: SparkSession, folder: str, log: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Log the earliest delivery of every distinct stop, and every delivery, under ``log``.
+
+    State is keyed by the whole stop.  A batch logs only stops that are new or turn out to have been delivered
+    earlier than known, so counts given before are corrected, in whatever order deliveries come.
+    """
+    use_rocksdb_state(spark)
+    arrivals = read_arrivals(spark, "stop_deliveries", folder)
+    stop = F.struct(*(f.name for f in SCHEMAS["pit_stops"].fields))
+    # A delivery counts even if all of its stops are known: it is a key without a stop.
+    keys = arrivals.select("deliveryId", F.explode(F.array(F.struct(stop.alias("stop"), F.lit(None).cast("long").alias("delivery")), F.struct(
+        F.lit(None).cast(SCHEMAS["pit_stops"]).alias("stop"), F.col("deliveryId").alias("delivery")))).alias("key"))
+    earliest = keys.groupBy("key").agg(F.min("deliveryId").alias("deliveryId"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select("key.stop", "deliveryId").write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
+    return _start(earliest.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write), available_now)
+
+
+def late_stop_report(spark: SparkSession, log: str) -> DataFrame:
+    """Per delivery: stops that it brought first, those of races that an earlier delivery had, and the number of such races."""
+    logged = spark.read.parquet(log)
+    stops = logged.where("stop is not null").groupBy("stop").agg(F.min("deliveryId").alias("deliveryId")).select("stop.raceId", "deliveryId")
+    counted = stops.groupBy("deliveryId", "raceId").agg(F.count("*").alias("stops"))
+    began = counted.groupBy("raceId").agg(F.min("deliveryId").alias("first"))
+    late = F.col("deliveryId") > F.col("first")
+    totals = counted.join(began, "raceId").groupBy("deliveryId").agg(
+        F.sum("stops").alias("stops"), F.sum(F.when(late, F.col("stops"))).alias("late_stops"), F.count_if(late).alias("late_races"))
+    return logged.where("stop is null").select("deliveryId").distinct().join(totals, "deliveryId", "left").select(
+        "deliveryId", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("stops", "late_stops", "late_races")))
+
+
 def standings_stream(spark: SparkSession, folder: str, root: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Merge each arriving batch of standings into the keyed table at ``root``."""

@@ -9,7 +9,7 @@ import tempfile
 import duckdb
 import pandas as pd
 
-SOURCES = ("race_results", "pit_stops", "constructor_standings", "races", "drivers", "finish_status")
+SOURCES = ("race_results", "pit_stops", "constructor_standings", "races", "drivers", "finish_status", "stop_deliveries")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:

@@ -50,9 +50,10 @@ def test_neighbour_model_survives_saving(spark, tmp_path):
     cols = [F.col("row_id").cast("double").alias(c) for c in predictive.FEATURES]
     rows = spark.range(60).withColumnRenamed("id", "row_id").select(
         "row_id", *cols, F.when(F.col("row_id") < 30, 0).otherwise(2).alias("position"))
-    model = predictive.NeighbourModel(rows.withColumnRenamed("row_id", "_row"), 5)
+    model = predictive.NeighbourModel.fit(rows.withColumnRenamed("row_id", "_row"), 5)
     model.save(f"{tmp_path}/model")
     loaded = predictive.NeighbourModel.load(spark, f"{tmp_path}/model")
+    assert (loaded.k, loaded.scaling) == (5, model.scaling)
     got = _assigned(loaded.predict(rows), ["row_id", "actual", "predict"])
     assert got == _assigned(model.predict(rows), ["row_id", "actual", "predict"])
     assert sum(actual == predict for _, actual, predict in got) >= 56
