@@ -2,15 +2,15 @@
 
 The most frequent words are put into classes by exchange clustering: each moves to
 the class that raises the likelihood of the class bigrams most, until none moves.
-Every other word of the training texts joins the class that fits its neighbours best
-by the same measure; a few sweeps repeat this with the classes found so far, all words
-moving at once.  Counts cover every training text.  The vocabulary grows with the corpus and is never
-broadcast: documents are handled in chunks, each chunk asks for the words it holds
-and gets their counts and classes through a join.
+Every other word of the training texts joins the class that fits best, by the same measure,
+all its neighbours among these words.  Counts cover every training text.  The vocabulary
+grows with the corpus and is never broadcast, except for a fixed number of common words:
+documents are handled in chunks, each chunk asks for the other words it holds and gets
+their counts and classes through a join.
 
 Defined results for unusual rows: a missing or empty text is one end token.  Words
-never seen in training share one slot in the class with most words seen once.  Without
-training texts every word is unseen.
+never seen in training share one slot in the class with most words seen once, and words never
+seen beside a frequent one belong to that class.  Without training texts every word is unseen.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,10 +30,12 @@ from paddock.llm.words import hash_words, slices, text_bytes
 CLUSTERED_WORDS = 1024
 CLASSES = 48
 SWEEPS = 12
-JOINING_SWEEPS = 3
 BACKOFF = 20.0
+# Words that every task knows.
+COMMON_WORDS = 50_000
+# A longer text is a chunk of its own, so a chunk has 64 million characters at most.
 CHUNK_IDS = 4096
-LONG_TEXT = 1 << 17
+LONG_TEXT = 1 << 14
 _HELD_WORDS = 400_000
 END = b""
 _END_ID = np.uint64(0)
@@ -101,20 +104,17 @@ def _count_pairs(core: np.ndarray):
 
 
 def _contexts(core: np.ndarray, classes: np.ndarray):
-    """A row per step with a word outside the core.
+    """A row per step between a core word and ``word``, outside the core.
 
-    ``cell`` is the class of a core word after ``word``, or ``CLASSES`` more for one before it; it is -1 when
-    the next word, ``other``, is outside the core too.
+    ``cell`` is the class of a core word after ``word``, or ``CLASSES`` more for one before it.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, at in _steps(batches, core):
-            kind = np.where(at >= 0, classes[at], -1)
-            ids, outside = ids.view(np.int64), at < 0
-            first, second = np.flatnonzero(outside[:-1]), np.flatnonzero(outside[1:] & ~outside[:-1])
+            kind, ids, inside = np.where(at >= 0, classes[at], -1), ids.view(np.int64), at >= 0
+            first, second = np.flatnonzero(~inside[:-1] & inside[1:]), np.flatnonzero(inside[:-1] & ~inside[1:])
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.concatenate([ids[first], ids[second + 1]])),
-                pa.array(np.concatenate([np.where(outside[first + 1], ids[first + 1], 0), np.zeros(len(second), np.int64)])),
-                pa.array(np.concatenate([kind[first + 1], CLASSES + kind[second]]).astype(np.int32))], names=["word", "other", "cell"])
+                pa.array(np.concatenate([kind[first + 1], CLASSES + kind[second]]).astype(np.int32))], names=["word", "cell"])
     return run
 
 
@@ -130,54 +130,25 @@ def _join_best(joint: np.ndarray):
         for whole in batches:
             for start in range(0, whole.num_rows, 2000):
                 batch = whole.slice(start, 2000)
-                old, lists = batch.column(1).to_numpy(zero_copy_only=False), batch.column(2)
+                lists = batch.column(1)
                 cells, sizes = lists.flatten(), np.diff(lists.offsets.to_numpy())
                 cell, count = (cells.field(k).to_numpy().astype(np.int64) for k in (0, 1))
-                heads, word = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
-                rest = beside[cell]
-                placed = np.flatnonzero(old[word] >= 0)  # a word's own counts leave its old class first
-                rest[placed, old[word[placed]]] -= count[placed]
+                heads, rest = np.cumsum(sizes) - sizes, beside[cell]
                 gain = np.add.reduceat(_bits(rest + count[:, None]) - _bits(rest), heads)
                 for total, side in zip(totals, (cell < CLASSES, cell >= CLASSES)):
-                    own = np.add.reduceat(count * side, heads)
-                    left = np.tile(total, (len(sizes), 1))
-                    placed = np.flatnonzero(old >= 0)
-                    left[placed, old[placed]] -= own[placed]
-                    gain -= _bits(left + own[:, None]) - _bits(left)
+                    gain -= _bits(total + np.add.reduceat(count * side, heads)[:, None]) - _bits(total)
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(gain.argmax(axis=1).astype(np.int32))],
                                                  names=["word", "kind"])
     return run
 
 
 def _join_classes(learned: DataFrame, core: np.ndarray, classes: np.ndarray, pairs: np.ndarray) -> DataFrame:
-    """(word, kind) for the hash of every word outside the core."""
-    steps = stored(learned.mapInArrow(_contexts(core, classes), "word long, other long, cell int").groupBy(
-        "word", "other", "cell").agg(F.count("*").alias("n")))
+    """(word, kind) for the hash of every word outside the core that comes beside one of the core."""
     member = np.eye(CLASSES)[classes]
-    among_core, placed = member.T @ pairs @ member, None
-    beside_core = steps.where("cell >= 0").select("word", "cell", "n", F.col("n").alias("m"))
-    others = steps.where("cell < 0").select("word", "other", "n")
-    for _ in range(JOINING_SWEEPS):
-        rows, joint = beside_core, among_core
-        if placed is not None:  # ``m`` counts each step between two words outside the core once
-            after = others.join(placed.withColumnRenamed("word", "other"), "other").select(
-                "word", F.col("kind").alias("cell"), "n", F.col("n").alias("m"))
-            before = others.join(placed, "word").select(
-                F.col("other").alias("word"), (F.col("kind") + CLASSES).alias("cell"), "n", F.lit(0).cast("long").alias("m"))
-            rows = rows.unionByName(after).unionByName(before)
-        # One word outside the core has a small share of all steps, so its rows fit one task.
-        near = rows.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n"), F.sum("m").alias("m")).groupBy(
-            "word").agg(F.collect_list(F.struct("cell", "n", "m")).alias("cells"))
-        if placed is None:
-            near = near.select("word", F.lit(-1).alias("kind"), "cells")
-        else:
-            near = stored(near.join(placed, "word", "left").select("word", F.coalesce("kind", F.lit(-1)).alias("kind"), "cells"))
-            sums = _summed(near.where("kind >= 0").select("kind", F.explode("cells").alias("c")).select(
-                (F.col("kind") * 2 * CLASSES + F.col("c.cell")).alias("cell"), F.col("c.m").alias("count")),
-                2 * CLASSES * CLASSES).reshape(CLASSES, 2, CLASSES)
-            joint = among_core + sums[:, 0] + sums[:, 1].T
-        placed = stored(near.mapInArrow(_join_best(joint), "word long, kind int"))
-    return placed
+    # There are 2 * CLASSES cells, so the list of a word is short.
+    near = learned.mapInArrow(_contexts(core, classes), "word long, cell int").groupBy("word", "cell").agg(F.count("*").alias("n")).groupBy(
+        "word").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+    return near.mapInArrow(_join_best(member.T @ pairs @ member), "word long, kind int")
 
 
 def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
@@ -227,30 +198,33 @@ def exchange_classes(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = SW
     return chosen
 
 
-def _ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different words of each chunk, as far as one batch holds them."""
-    for batch in batches:
-        held: dict = {}
-        for chunk, text in zip(batch.column(0), batch.column(1)):
-            held.setdefault(chunk.as_py(), set()).update(tokens(text.as_py()))
-        for chunk, words in held.items():
-            yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(words), pa.int64()), pa.array(list(words), pa.binary())],
-                                             names=["chunk", "word"])
+def _ask(common: Broadcast):
+    """The different words of each chunk that are not common, as far as one batch holds them."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = common.value[0].keys()
+        for batch in batches:
+            held: dict = {}
+            for chunk, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                held.setdefault(chunk, set()).update(tokens(text.as_py()))
+            for chunk, words in held.items():
+                words -= known
+                yield pa.RecordBatch.from_arrays([pa.array([chunk] * len(words), pa.int64()), pa.array(list(words), pa.binary())],
+                                                 names=["chunk", "word"])
+    return run
 
 
-def _look_up(total: int, distinct: int, unseen_kind: int):
+def _look_up(common: Broadcast, total: int, distinct: int, unseen_kind: int, unseen: float):
     def run(texts: pa.Table, known: pa.Table) -> pa.Table:
         names = ["id", "training", "n_tokens", "n_known", "base_score", "emission", "classes"]
-        place = {word: k for k, word in enumerate(known.column("word").to_pylist())}
-        counts, kinds, emits = (np.append(known.column(name).to_numpy(), last) for name, last in (
-            ("count", 0), ("kind", unseen_kind), ("emission", np.nan)))
-        unseen = known.column("unseen")[0].as_py() if known.num_rows else 0.0
-        emits = np.where(np.isnan(emits), unseen, emits)
+        first, *columns = common.value
+        place = {word: k for k, word in enumerate(known.column("word").to_pylist(), len(first))}
+        counts, kinds, emits = (np.concatenate([column, known.column(name).to_numpy(), [last]]) for column, name, last in zip(
+            columns, ("count", "kind", "emission"), (0, unseen_kind, unseen)))
         base = np.log10((counts + 0.5) / (total + 0.5 * (distinct + 1)))
         rows = []
         for text in texts.column("text"):
             words = tokens(text.as_py())
-            at = np.fromiter((place.get(word, -1) for word in words), np.int64, len(words))
+            at = np.array([k if (k := first.get(word)) is not None else place.get(word, -1) for word in words], np.int64)
             rows.append((len(words), int((counts[at] > 0).sum()), float(base[at].sum()), float(emits[at].sum()),
                          kinds[at].astype(np.uint8).tobytes()))
         columns = list(zip(*rows)) if rows else [[]] * 5
@@ -303,26 +277,31 @@ def score_documents(docs: DataFrame, training: Column, id_col: str = "doc_id", t
     named = spark.createDataFrame([(word, int(kind)) for word, kind in zip(frequent, classes)], "word binary, cluster int")
     vocabulary = stored(counts.mapInArrow(_with_ids, "word binary, count long, id long").join(
         F.broadcast(named), "word", "left").join(joined.select(F.col("word").alias("id"), "kind"), "id", "left").select(
-        "word", "count", F.coalesce("cluster", "kind", F.lit(0)).alias("kind")))
+        "word", "count", F.coalesce("cluster", "kind").alias("kind")))
     sizes = {row["kind"]: (row["tokens"], row["words"], row["once"]) for row in vocabulary.groupBy("kind").agg(
         F.sum("count").alias("tokens"), F.count("*").alias("words"), F.count_if(F.col("count") == 1).alias("once")).collect()}
     # The class of unseen words leaves half a count to each of its words and to their slot.
+    alone = sizes.pop(None, (0, 0, 0))
     unseen_kind = max(sizes, key=lambda kind: (sizes[kind][2], -kind), default=0)
+    sizes[unseen_kind] = tuple(map(sum, zip(sizes.get(unseen_kind, (0, 0, 0)), alone)))
     open_tokens, open_words, _ = sizes.get(unseen_kind, (0, 0, 0))
     open_mass = open_tokens + 0.5 * (open_words + 1)
     mass = F.create_map(*(F.lit(x) for kind, (size, *_) in {**sizes, -1: (1,)}.items() for x in (
         kind, float(open_mass if kind == unseen_kind else size))))
+    vocabulary = vocabulary.withColumn("kind", F.coalesce("kind", F.lit(unseen_kind)))
     emission = F.log10((F.col("count") + F.when(F.col("kind") == unseen_kind, 0.5).otherwise(0.0)) / mass[F.col("kind")])
     unseen = float(np.log10(0.5 / open_mass))
 
-    # A very long text is a chunk of its own, so a chunk's size is bounded.
+    vocabulary = vocabulary.withColumn("emission", emission)
+    common = vocabulary.orderBy(F.desc("count"), "word").limit(COMMON_WORDS).toArrow()
+    shared = spark.sparkContext.broadcast(({word: k for k, word in enumerate(common.column("word").to_pylist())},
+                                           *(common.column(name).to_numpy() for name in ("count", "kind", "emission"))))
     chunk = F.when(F.length("text") > LONG_TEXT, -1 - F.abs("id")).otherwise(F.floor(F.col("id") / CHUNK_IDS)).cast("long")
     chunked = source.withColumn("chunk", chunk)
-    answers = shuffled(chunked.select("chunk", "text").mapInArrow(_ask, "chunk long, word binary")).join(
-        vocabulary.withColumn("emission", emission), "word").withColumn("unseen", F.lit(unseen))
+    answers = shuffled(chunked.select("chunk", "text").mapInArrow(_ask(shared), "chunk long, word binary")).join(vocabulary, "word")
     looked = stored(chunked.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
-        _look_up(total, distinct, unseen_kind), "id long, training boolean, n_tokens long, n_known long, base_score double, "
-                                   "emission double, classes binary"))
+        _look_up(shared, total, distinct, unseen_kind, unseen), "id long, training boolean, n_tokens long, n_known long, base_score double, "
+                                                                "emission double, classes binary"))
     steps = _summed(looked.where("training").select("classes").mapInArrow(_count_steps, "cell long, count long"),
                     CLASSES ** 2).reshape(CLASSES, CLASSES)
     share = (steps.sum(axis=0) + 0.5) / (steps.sum() + 0.5 * CLASSES)
