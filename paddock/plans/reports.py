@@ -8,9 +8,12 @@ team, a busy season) is pre-reduced in every map task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from paddock.functions import sentinel_to_null
 from paddock.operators.ordered import max_of_earlier
 from paddock.operators.relational import column_profile, count_if
 from paddock.plans.common import (
@@ -19,6 +22,7 @@ from paddock.plans.common import (
     distinct_stops,
     entries,
     in_years,
+    latest_standings,
     parse_numeric_text,
     race_years,
     sources,
@@ -368,3 +372,55 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     split = (F.when(in_years("year", TRAIN_YEARS), "train")
              .when(in_years("year", TEST_YEARS), "test").otherwise("none"))
     return rows.select("resultId", "year", split.alias("split"))
+
+
+def _clock_millis(text: str, pattern: str) -> Column:
+    """Milliseconds of a time whose ``pattern`` has the groups hours, minutes, seconds and thousandths; null if it doesn't fit."""
+    hours, minutes, seconds, thousandths = (F.coalesce(F.regexp_extract(text, pattern, k).try_cast("long"), F.lit(0)) for k in range(1, 5))
+    return F.when(F.col(text).rlike(pattern), ((hours * 60 + minutes) * 60 + seconds) * 1000 + thousandths)
+
+
+def result_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks of results and pit stops against themselves: how many things were checked, and how many fail.
+
+    ``runner_up``: a race has exactly one second place.  ``place``: the published place is the finishing order.
+    ``winner_time`` and ``stop_time``: the time as text equals the milliseconds.  ``lap_rank``: no two
+    entries of a race share a rank.  Text that can't be read fails.
+    """
+    src = sources(spark, data_dir)
+    rows, whole = entries(src), r"^[0-9]+$"
+
+    def checked(table: DataFrame, name: str, right: Column) -> DataFrame:
+        return table.agg(F.count("*").alias("checked"), count_if(~F.coalesce(right, F.lit(False))).alias("failed")).select(
+            F.lit(name).alias("check_name"), "checked", "failed")
+
+    races = rows.groupBy("raceId").agg(count_if(F.col("positionOrder") == SECOND).alias("seconds"))
+    winners = rows.where(F.col("positionOrder") == WIN).where(
+        sentinel_to_null("time").isNotNull() & sentinel_to_null("milliseconds").isNotNull())
+    ranks = rows.where(F.col("rank").rlike(whole)).groupBy("raceId", F.col("rank").try_cast("decimal(38,0)").alias("rank")).count()
+    return reduce(DataFrame.unionByName, [
+        checked(races, "runner_up", F.col("seconds") == 1),
+        checked(rows.where(F.col("position").rlike(whole)), "place", F.col("position").try_cast("decimal(38,0)") == F.col("positionOrder")),
+        checked(winners, "winner_time", _clock_millis("time", r"^([0-9]+):([0-5][0-9]):([0-5][0-9])\.([0-9]{3})$")
+                == F.col("milliseconds").try_cast("long")),
+        checked(ranks, "lap_rank", F.col("count") == 1),
+        checked(distinct_stops(src), "stop_time", _clock_millis("duration", r"^()(?:([0-9]+):)?([0-9]{1,2})\.([0-9]{3})$")
+                == F.col("milliseconds")),
+    ])
+
+
+def standings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's points and wins of the season after every race it entered, beside the published standings.
+
+    Entries are summed per race and team first, so the running sums see one row per race of a team's season.
+    """
+    src = sources(spark, data_dir)
+    per_race = entries(src).groupBy("raceId", "constructorId").agg(
+        F.sum("points").alias("own_points"), count_if(F.col("positionOrder") == WIN).alias("own_wins"))
+    # Other races with the same round don't count, so the frame ends one round earlier.
+    earlier = Window.partitionBy("constructorId", "year").orderBy("round").rangeBetween(Window.unboundedPreceding, -1)
+    running = per_race.join(src.races.select("raceId", "year", "round"), "raceId").select("raceId", "constructorId", *(
+        (F.coalesce(F.sum(f"own_{c}").over(earlier), F.lit(0)) + F.col(f"own_{c}")).alias(c) for c in ("points", "wins")))
+    published = latest_standings(src).select(
+        "raceId", "constructorId", F.col("points").alias("published_points"), F.col("wins").alias("published_wins"))
+    return running.join(published, ["raceId", "constructorId"], "left")
