@@ -1,13 +1,16 @@
 """Remove long passages that occur more than once in a corpus, exactly, at the level of bytes.
 
 A byte goes when it lies in a string of ``length`` bytes that also starts somewhere
-else.  In suffix order, strings with equal beginnings stand together, so the nearest
-smaller and larger positions of that group tell whether a string has an earlier or a
-later copy (a longest previous or next factor of at least ``length`` bytes).  That
-order is never built over the whole corpus: each string is represented by an anchor,
-the smallest hash among its short substrings, which equal strings share.  Neighbouring
-strings with one anchor form a run, and only runs whose anchor occurs again are
-compared: whole first, and string by string where their surroundings differ.
+else.  In suffix order, the nearest smaller position before or after a suffix holds its
+longest previous factor: if that has ``length`` bytes or more, the suffix starts a later
+copy, and the smaller position an earlier one.
+
+One order of the whole corpus would be a global sort of every byte.  Instead, each string
+is represented by an anchor, the smallest hash among its short substrings, which equal
+strings share.  Neighbouring strings with one anchor form a run.  Runs that are equal as a
+whole are found by grouping; runs whose anchor occurs with other surroundings too are dealt
+into buckets by anchor, and each bucket gets its own suffix order.  An anchor with more
+surroundings than a bucket holds has its strings grouped by fingerprint instead.
 
 ``keep_first`` keeps the first copy, by id and place, of every repeated string.
 Defined results for unusual rows: a missing text is empty; texts shorter than
@@ -30,7 +33,8 @@ from paddock.llm.tables import shuffled, stored
 
 LENGTH = 200
 ANCHOR_BYTES = 32
-BUCKET_RUNS = 20_000
+# Runs that one task orders at most twice of: some 1 MB of text, and 50 MB with their ranks.
+BUCKET_RUNS = 4_000
 _BASE = 0x9FB21C651E98DF25
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = words.mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0xD1B54A32D192ED03))
@@ -110,27 +114,86 @@ def _cut_out(length: int):
     return run
 
 
-def _strings(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(fingerprint, run, offset in the run) of every string of ``length`` bytes."""
+def _string_starts(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """The runs' bytes in a row, and (start there, run, offset in the run) of every string of ``length`` bytes."""
     count = table.column("count").to_numpy().astype(np.int64)
     data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
     run = np.repeat(np.arange(len(count)), count)
     offset = np.arange(len(run)) - np.repeat(np.cumsum(count) - count, count)
-    begin = (np.cumsum(count + length - 1) - (count + length - 1))[run] + offset
-    return _Prints(data).of(begin, begin + length), run, offset
+    return data, (np.cumsum(count + length - 1) - (count + length - 1))[run] + offset, run, offset
+
+
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The indexes that sort ``keys``, equal ones as they stand."""
+    bits = len(keys).bit_length()
+    if not len(keys) or int(keys.max()).bit_length() + bits > 64:
+        return np.argsort(keys, kind="stable")
+    # Sorting numbers that hold their own index is several times faster than sorting indexes.
+    packed = np.sort(keys << np.uint64(bits) | np.arange(len(keys), dtype=np.uint64))
+    return (packed & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the distinct ones, in their order."""
+    order = _order(keys)
+    ordered = keys[order]
+    ranks = np.empty(len(keys), np.uint64)
+    ranks[order] = np.cumsum(np.append(False, ordered[1:] != ordered[:-1]))
+    return ranks
+
+
+def _smaller_neighbours(order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(number, smaller): each number of ``order`` with the nearest smaller one before it and after it, if any."""
+    open_, number, smaller = [], [], []
+    for at in order.tolist():
+        while open_ and open_[-1] > at:
+            number.append(open_.pop())
+            smaller.append(at)
+        if open_:
+            number.append(at)
+            smaller.append(open_[-1])
+        open_.append(at)
+    return np.array(number, np.int64), np.array(smaller, np.int64)
+
+
+def _previous_factors(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """(later, earlier): indexes of ascending ``starts`` where an earlier factor of ``length`` bytes or more stands again.
+
+    Suffixes are ranked by their first 4, 8, 16... bytes, each time from the ranks of
+    both halves, until twice the last width exceeds ``length``; what lies beyond can't matter.
+    """
+    keys, width = np.append(data, np.zeros(2 * length, np.uint8)).astype(np.uint64), 1
+    bits = np.uint64(len(keys).bit_length())
+    while 2 * width <= length:
+        if width >= 4:
+            keys = _ranks(keys)
+        keys = keys[:-width] << (bits if width >= 4 else np.uint64(8 * width)) | keys[width:]
+        width *= 2
+    ranks = _ranks(keys)
+    head, middle, tail = (ranks[starts + shift] for shift in (0, length - width, width))
+
+    def shared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (head[a] == head[b]) & (middle[a] == middle[b])
+
+    order = _order(head << bits | tail)
+    beside = shared(order[1:], order[:-1])
+    # A suffix that shares less with both neighbours has no factor of that length.
+    later, earlier = _smaller_neighbours(order[np.append(False, beside) | np.append(beside, False)[:len(order)]])
+    found = shared(later, earlier)
+    return later[found], earlier[found]
 
 
 def _compare(length: int, keep_first: bool):
     """Strings of single runs that another run in the bucket holds too."""
     def compare(table: pa.Table) -> pa.Table:
-        prints, run, offset = _strings(table, length)
+        table = table.sort_by([("id", "ascending"), ("start", "ascending")])
+        data, begin, run, offset = _string_starts(table, length)
         doc, start = table.column("id").to_numpy()[run], table.column("start").to_numpy()[run] + offset
-        order = np.lexsort((start, doc, prints))  # equal strings meet, by position
-        same = prints[order][1:] == prints[order][:-1]
-        earlier = np.append(False, same)
-        found = earlier if keep_first else earlier | np.append(same, False)
+        later, earlier = _previous_factors(data, begin, length)
         gone = np.zeros(len(run), bool)
-        gone[order] = found
+        gone[later] = True
+        if not keep_first:
+            gone[earlier] = True
         gone &= table.column("single").to_numpy(zero_copy_only=False)[run]
         at = np.flatnonzero(gone)
         heads = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(run[at]) != 0)))[:len(at)]
@@ -142,8 +205,8 @@ def _compare(length: int, keep_first: bool):
 def _print_rows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints, run, offset = _strings(batch, length)
-            at = pa.array(run)
+            data, begin, run, offset = _string_starts(batch, length)
+            prints, at = _Prints(data).of(begin, begin + length), pa.array(run)
             yield pa.RecordBatch.from_arrays([
                 batch.column("anchor").take(at), pa.array(prints.view(np.int64)), batch.column("id").take(at),
                 pa.array((batch.column("start").to_numpy()[run] + offset).astype(np.int32)), batch.column("single").take(at)],

@@ -8,6 +8,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -280,3 +281,15 @@ def test_empty_tables_give_empty_results(spark):
                class_model.score_documents(docs, F.lit(True)),
                main_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("length", [3, 8, 13, 200])
+def test_suffix_order_finds_every_earlier_copy(length):
+    draw = random.Random(length)
+    parts = [bytes(draw.choices(b"ab", k=draw.randint(length, 3 * length))) for _ in range(5)]
+    data = b"".join(draw.choice(parts)[draw.randint(0, 2):] for _ in range(12)) + b"a" * 2 * length
+    starts = np.arange(len(data) - length + 1)
+    later, earlier = repeated_passages._previous_factors(np.frombuffer(data, np.uint8), starts, length)
+    strings = [data[k:k + length] for k in starts]
+    assert set(later) == {k for k in starts if strings[k] in strings[:k]}
+    assert {*later, *earlier} == {k for k in starts if strings.count(strings[k]) > 1}
