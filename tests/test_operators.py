@@ -64,6 +64,16 @@ def test_larger_tables_visit_a_smaller_share_of_donors(k):
     assert shares[1] < shares[0] / 4
 
 
+def test_donors_are_placed_once_however_queries_miss_columns(spark):
+    from paddock.operators import neighbours
+
+    rows = [(i, float(i), *(None if i >> bit & 1 else float(i % 7) for bit in range(3))) for i in range(160)]
+    table = spark.createDataFrame(rows, "_id long, a double, b double, c double, d double")
+    queries, donors = table.where("_id < 80"), table.where("_id >= 80").fillna(0.0)
+    _, placed = neighbours._indexed(queries, donors, ["a", "b", "c", "d"], ["b", "c", "d"], 3, None, 16)
+    assert placed.count() == donors.count()
+
+
 def test_forward_fill_matches_pandas(spark):
     rng = np.random.default_rng(3)
     n = 500
