@@ -74,6 +74,18 @@ def test_donors_are_placed_once_however_queries_miss_columns(spark):
     assert placed.count() == donors.count()
 
 
+def test_close_donors_among_large_values_match_brute_force():
+    from paddock.operators import neighbours
+
+    rng = np.random.default_rng(5)
+    given = np.column_stack([rng.integers(0, 30, 3_000) + 1e7 * rng.integers(0, 2, 3_000), rng.integers(0, 9, 3_000)]).astype(float)
+    asked, ids = given[:200] + rng.integers(0, 2, (200, 2)), rng.permutation(3_000)
+    row, column, _ = neighbours._closest(asked, given, ids, np.full(200, np.inf), 5)
+    distance = ((asked[:, None] - given) ** 2).mean(axis=2)
+    want = [ids[np.lexsort((ids, d))[:5]].tolist() for d in distance]
+    assert [ids[column[row == q]].tolist() for q in range(200)] == want
+
+
 def test_forward_fill_matches_pandas(spark):
     rng = np.random.default_rng(3)
     n = 500
