@@ -66,3 +66,10 @@ def test_a_function_that_changes_the_number_of_rows_is_an_error(table):
 def test_an_oversized_group_is_refused(table):
     with pytest.raises(ValueError, match="one task may hold 10"):
         grouped_transform(table, ["k"], "v", ["v"], lambda v: v, max_group_rows=10)
+
+
+def test_small_groups_share_a_call_and_stay_apart(spark):
+    rows = [(None if k == 3 else k, name, i, float(k * i) if i else None) for k in range(40) for name in "ab" for i in range(4)]
+    table = spark.createDataFrame(rows, "k long, name string, i long, v double")
+    made = grouped_transform(table, ["k", "name"], "i", ["v"], lambda v: v - v.iloc[-1])
+    assert {tuple(r) for r in made.collect()} == {(k, name, i, None if v is None else v - 3 * (3 if k is None else k)) for k, name, i, v in rows}
