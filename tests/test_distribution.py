@@ -73,3 +73,14 @@ def test_small_groups_share_a_call_and_stay_apart(spark):
     table = spark.createDataFrame(rows, "k long, name string, i long, v double")
     made = grouped_transform(table, ["k", "name"], "i", ["v"], lambda v: v - v.iloc[-1])
     assert {tuple(r) for r in made.collect()} == {(k, name, i, None if v is None else v - 3 * (3 if k is None else k)) for k, name, i, v in rows}
+
+
+def test_the_source_is_counted_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(v):
+        read.add(1)
+        return float(v % 7)
+    rows = spark.range(50).select(F.lit("a").alias("k"), F.udf(seen, "double")("id").alias("v"))
+    assert largest_distance(rows, ["k"], "v", F.col("v") < 3, F.col("v") >= 3).first()["distance"] == 1
+    assert read.value <= 3 * 50  # the filter and the values may each ask for it
