@@ -26,6 +26,7 @@ from paddock.plans.common import (
     TRAIN_YEARS,
     base_entries,
     explanatory_rows,
+    in_years,
     sources,
 )
 
@@ -123,11 +124,15 @@ def cv_vote_accuracy(folded: DataFrame, id_col: str, ks=K_GRID, features=EXPLANA
     return [(k, float(means[f"k{k}"])) for k in ks]
 
 
+def _train_and_test(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Complete entries of the training and of the test years, joined once and stored for the scaling and the search."""
+    rows = cut_lineage(explanatory_rows(sources(spark, data_dir), (TRAIN_YEARS[0], TEST_YEARS[1])))
+    return rows.where(in_years("year", TRAIN_YEARS)), rows.where(in_years("year", TEST_YEARS))
+
+
 def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict 2011-2017 second places by a vote of the five nearest 1950-2010 entries."""
-    src = sources(spark, data_dir)
-    train = explanatory_rows(src, TRAIN_YEARS)
-    test = explanatory_rows(src, TEST_YEARS)
+    train, test = _train_and_test(spark, data_dir)
     votes = knn_vote_predictions(train, test, "resultId", VOTE_K)
     return test.select("resultId", F.col("label").alias("actual")).join(votes, "resultId", "left") \
         .select("resultId", "actual", F.col(f"vote_{VOTE_K}").cast("int").alias("predict"))
@@ -135,8 +140,7 @@ def knn_vote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbour_vote_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """For k from 1 to 9, the 2011-2017 entries whose vote was tied, so that the smaller label won."""
-    src = sources(spark, data_dir)
-    train, test = explanatory_rows(src, TRAIN_YEARS), explanatory_rows(src, TEST_YEARS)
+    train, test = _train_and_test(spark, data_dir)
     stats, feats = scaling_of(train, EXPLANATORY_FEATURES), list(EXPLANATORY_FEATURES)
     near = nearest(_scaled(test, stats, feats).select("resultId", *feats), _scaled(train, stats, feats).select("resultId", *feats, "label"),
                    id_col="resultId", cols=feats, targets=["label"], k=max(K_GRID))
@@ -150,8 +154,7 @@ def neighbour_vote_ties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def knn_k_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated accuracy of k = 1..9 on oversampled, scaled training rows."""
-    src = sources(spark, data_dir)
-    train = explanatory_rows(src, TRAIN_YEARS)
+    train = cut_lineage(explanatory_rows(sources(spark, data_dir), TRAIN_YEARS))
     balanced = sampling_ops.random_oversample(train, "resultId", "label", OVERSAMPLE_SEED)
     balanced = sampling_ops.number_copies(balanced, "resultId")
     folded = sampling_ops.stratified_folds(balanced, "_row", "label", FOLDS, FOLD_SEED).persist(
