@@ -86,6 +86,18 @@ def test_close_donors_among_large_values_match_brute_force():
     assert [ids[column[row == q]].tolist() for q in range(200)] == want
 
 
+def test_queries_are_compared_with_few_donors_of_a_large_cell(monkeypatch):
+    from paddock.operators import neighbours
+
+    rng, compared, pairs = np.random.default_rng(8), neighbours._compared, []
+    monkeypatch.setattr(neighbours, "_compared", lambda a, b, *rest: (pairs.append(len(a) * len(b)), compared(a, b, *rest))[1])
+    given, asked, ids = rng.integers(0, 900, (8_000, 3)).astype(float), rng.integers(0, 900, (1_000, 3)).astype(float), rng.permutation(8_000)
+    row, column, _ = neighbours._closest(asked, given, ids, np.full(1_000, np.inf), 5)
+    distance = ((asked[:, None] - given) ** 2).mean(axis=2)
+    assert [ids[column[row == q]].tolist() for q in range(1_000)] == [ids[np.lexsort((ids, d))[:5]].tolist() for d in distance]
+    assert sum(pairs) < len(asked) * len(given) / 4
+
+
 def test_forward_fill_matches_pandas(spark):
     rng = np.random.default_rng(3)
     n = 500
