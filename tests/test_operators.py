@@ -98,6 +98,19 @@ def test_queries_are_compared_with_few_donors_of_a_large_cell(monkeypatch):
     assert sum(pairs) < len(asked) * len(given) / 4
 
 
+def test_numbers_of_entries_are_deduplicated_without_a_sort(spark, tmp_path, capsys):
+    from paddock.plans.common import base_entries, sources
+    from paddock.sources.tables import RACE_RESULTS
+
+    given = {"resultId": 1, "raceId": 2, "number": "7", "milliseconds": "5000", "time": "+5.000"}
+    row = tuple(given.get(c) for c in RACE_RESULTS.names)
+    spark.createDataFrame([row, row], RACE_RESULTS).write.parquet(f"{tmp_path}/race_results.parquet")
+    rows = base_entries(sources(spark, str(tmp_path))).select("resultId", "number", "milliseconds")
+    rows.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    assert [tuple(r) for r in rows.collect()] == [(1, 7, 5000)]
+
+
 def test_forward_fill_matches_pandas(spark):
     rng = np.random.default_rng(3)
     n = 500
