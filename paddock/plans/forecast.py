@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.plans.common import TEST_YEARS, TRAIN_YEARS, entries, in_years, latest_standings, sources
-from paddock.session import cut_lineage
+from paddock.session import bounded_tasks, cut_lineage
 from paddock.sources.tables import Sources
 
 FORM_COLUMNS = ("starts", "seconds", "points_before", "last_order", "team_wins")
@@ -61,7 +61,9 @@ def _with_form(src: Sources) -> DataFrame:
 
 def prior_form_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entry's driver and team record before the race; entries of unknown races count nowhere."""
-    return _with_form(sources(spark, data_dir)).select("resultId", "raceId", "driverId", *FORM_COLUMNS)
+    src = sources(spark, data_dir)
+    with bounded_tasks(src.race_results):
+        return cut_lineage(_with_form(src).select("resultId", "raceId", "driverId", *FORM_COLUMNS))
 
 
 def _model_rows(src: Sources) -> DataFrame:
