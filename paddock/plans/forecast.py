@@ -81,7 +81,9 @@ def _model_rows(src: Sources) -> DataFrame:
 
 def second_place_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest runner-up of each 2011-2017 race, by a logistic model of the 1950-2010 entries."""
-    rows = cut_lineage(_model_rows(sources(spark, data_dir)))
+    src = sources(spark, data_dir)
+    with bounded_tasks(src.race_results):
+        rows = cut_lineage(_model_rows(src))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features"),
         LogisticRegression(labelCol="y", regParam=RIDGE),
