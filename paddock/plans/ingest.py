@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions import sentinel_to_null, text_to_long
 from paddock.plans.common import distinct_stops, latest_standings, sources, typed_entries
-from paddock.session import output_path
+from paddock.session import bounded_tasks, held, output_path
 from paddock.sources.keyed import KeyedTable
 
 RESULT_COLUMNS = ("resultId", "raceId", "driverId", "constructorId", "number", "grid", "position",
@@ -41,12 +41,9 @@ def ingest_race_results_to(spark: SparkSession, data_dir: str, out_dir: str) ->
     reason = (F.when(~race_ok & ~driver_ok, "both")
               .when(~race_ok, "unknown_race").when(~driver_ok, "unknown_driver"))
     classified = rows.withColumn("reason", reason).select(*RESULT_COLUMNS, "reason")
-    classified = classified.persist()
-    try:
+    with bounded_tasks(src.race_results), held(classified):
         _write(classified.filter(F.col("reason").isNull()).select(*RESULT_COLUMNS), f"{out_dir}/race_results")
         _write(classified.filter(F.col("reason").isNotNull()), f"{out_dir}/race_results_quarantine")
-    finally:
-        classified.unpersist()
     return spark.read.parquet(f"{out_dir}/race_results")
 
 
